@@ -137,3 +137,19 @@ APPEND_WITH_KEYS_SQL = f"""WITH {FEED_CLASSIFIED_CTE}
 SELECT CAST((SELECT max(history_id) FROM order_history)
             + row_number() OVER (ORDER BY updated_at, feed_partition, feed_offset) AS BIGINT) AS new_history_id,
        order_id, status, updated_at, feed_partition, feed_offset FROM events"""
+
+
+STATUS_FEED_INGEST_SQL = f"""WITH {FEED_CLASSIFIED_CTE}
+SELECT history_id, order_id, status, updated_at, feed_partition, feed_offset, received_at FROM events"""
+
+STREAMING_STATUS_COUNTS_SQL = f"""WITH {FEED_CLASSIFIED_CTE}
+SELECT CAST(updated_at AS DATE) AS updated_day, status, count(*) AS n_events FROM events GROUP BY ALL"""
+
+STREAMING_GOLD_DELIVERY_SQL = f"""WITH {FEED_CLASSIFIED_CTE},
+spans AS (SELECT o.branch, date_diff('second', o.order_time, d.updated_at) AS secs
+          FROM events s JOIN events d ON s.order_id = d.order_id
+          JOIN shop_orders o ON o.order_id = s.order_id
+          WHERE s.status = 'new' AND d.status = 'delivered'),
+t AS (SELECT branch, CAST(sum(secs) AS HUGEINT) AS s, count(*) AS n FROM spans GROUP BY branch)
+SELECT branch, CAST(sign(s) * ((2 * abs(s) + 864 * n) // (1728 * n)) AS DOUBLE) / 100 AS avg_delivery_time,
+       CAST(n AS BIGINT) AS deliveries_count FROM t"""

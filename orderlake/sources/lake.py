@@ -79,3 +79,18 @@ def read_marker(spark: SparkSession, path: str, default: int | None = None) -> i
         return default
     rows = spark.read.parquet(path).take(1)
     return rows[0][0] if rows else default
+
+
+def list_versions(spark: SparkSession, folder: str, prefix: str = "v") -> list[int]:
+    """Version numbers of the ``<prefix><n>`` sub-folders of ``folder`` (empty when absent)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            found.append(int(name[len(prefix):]))
+    return sorted(found)
