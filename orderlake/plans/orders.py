@@ -249,9 +249,9 @@ firsts AS (SELECT u.order_id, u.order_time, min(h.updated_at) AS delivered_at
 per AS (SELECT u.order_time, date_diff('microsecond', u.order_time, f.delivered_at) AS w
         FROM units u LEFT JOIN firsts f ON u.order_id = f.order_id AND u.order_time = f.order_time)
 SELECT CAST(date_trunc('week', order_time) AS DATE) AS cohort_week, count(*) AS n_orders,
-       count_if(w <= 7 * CAST(86400000000 AS BIGINT)) AS n_within_7,
-       count_if(w <= 14 * CAST(86400000000 AS BIGINT)) AS n_within_14,
-       count_if(w <= 30 * CAST(86400000000 AS BIGINT)) AS n_within_30
+       count(*) FILTER (WHERE w <= 7 * CAST(86400000000 AS BIGINT)) AS n_within_7,
+       count(*) FILTER (WHERE w <= 14 * CAST(86400000000 AS BIGINT)) AS n_within_14,
+       count(*) FILTER (WHERE w <= 30 * CAST(86400000000 AS BIGINT)) AS n_within_30
 FROM per GROUP BY 1"""
 
 

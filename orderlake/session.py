@@ -18,6 +18,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # list day folders with a bounded number of tasks instead of one per folder
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # exact de-duplication state of the streaming jobs grows with the keys seen
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
