@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.timecols import rounded_mean_days, seconds_to_days
 from orderlake.operators import lifecycle
 from orderlake.operators.joins import join_null_safe
-from orderlake.operators.quantiles import exact_quantiles
+from orderlake.operators.quantiles import exact_quantiles, nearest_rank_quantiles
 from orderlake.plans.sqlparts import SILVER_CTE, SPANS_CTE, rounded_mean_sql
 from orderlake.sources import tables
 
@@ -52,21 +52,17 @@ SELECT branch, n AS n_spans, CAST(min(secs) FILTER (WHERE rn * 2 >= n) AS DOUBLE
 FROM ranked GROUP BY branch, n"""
 
 
-def approx_delivery_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -> DataFrame:
-    """Approximate median and 90th percentile per branch, rank error at most n / ``accuracy``.
+def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of delivery days per branch within a 1% rank error.
 
-    ``percentile_approx`` keeps a mergeable sketch per branch, so a branch with
-    a large share of spans is summarised map-side. Each span counts once per
-    repeat, as the multiset requires.
+    Each answer is an actual span value whose rank (spans at or below it) is
+    the nearest to p*n among the candidates around the target rank, which
+    keeps the error small even where many spans share a value. The search is
+    the bounded two-level one of ``nearest_rank_quantiles``.
     """
-    ws = branch_spans(spark, root)
-    spans = ws.select("branch", F.explode(F.array_repeat(F.col("seconds"), F.col("weight").cast("int")))
-                      .alias("seconds"))
-    agg = spans.groupBy("branch").agg(
-        F.count(F.lit(1)).alias("n_spans"),
-        F.percentile_approx("seconds", [0.5, 0.9], accuracy).alias("q"))
-    return agg.select("branch", "n_spans", seconds_to_days(F.col("q")[0]).alias("p50_days"),
-                      seconds_to_days(F.col("q")[1]).alias("p90_days"))
+    q = nearest_rank_quantiles(branch_spans(spark, root), "branch", "seconds", "weight", [(1, 2), (9, 10)])
+    return q.select("branch", F.col("n").cast("bigint").alias("n_spans"),
+                    seconds_to_days("q1_2").alias("p50_days"), seconds_to_days("q9_10").alias("p90_days"))
 
 
 def delivery_sla_breaches(spark: SparkSession, root: str, limit_days: int = 15) -> DataFrame:
