@@ -153,3 +153,9 @@ def silver_span_totals(silver: DataFrame, by: Sequence[str] = ("branch",),
             .agg(F.sum((F.col("a") * F.col("b")).cast("decimal(38,0)")).cast("bigint").alias("n_spans"),
                  F.sum(F.col("a").cast("decimal(38,0)")
                        * (F.col("s") - F.col("b") * F.col("start_s"))).alias("total_seconds")))
+
+
+def pair_milestones(events: DataFrame, key: str = "order_id", first: str = "new",
+                    last: str = "delivered") -> DataFrame:
+    """Pair each ``first`` event with each ``last`` event of the same key (the span self-join)."""
+    return delivery_spans(events, opening=first, closing=last)
