@@ -9,6 +9,8 @@ independent of the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal, built from text so no time zone is applied."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def day_literal(value: dt.date) -> Column:
+    """A date literal, built from text so no time zone is applied."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def wall_day(ts) -> Column:
     """Calendar date of a wall-clock timestamp."""
     return F.to_date(_col(ts))

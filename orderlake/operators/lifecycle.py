@@ -75,7 +75,9 @@ def _opening_side(orders: DataFrame, history: DataFrame, by: Sequence[str], open
     """Per (order, by, start second): c orders rows, m opening events and k orders rows in all."""
     opened = (history.where(F.col("order_id").isNotNull() & (F.col("status") == opening))
               .groupBy("order_id").agg(F.count(F.lit(1)).alias("m")))
-    rows = (orders.where(F.col("order_id").isNotNull())
+    # orders rows rarely repeat, so a map-side combine saves little; one hash
+    # exchange by order_id serves this aggregate, the join and the window below
+    rows = (orders.where(F.col("order_id").isNotNull()).repartition("order_id")
             .groupBy("order_id", *by, epoch_seconds("order_time").alias("start_s"))
             .agg(F.count(F.lit(1)).alias("c")))
     side = rows.join(opened, "order_id", "inner")

@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.timecols import epoch_seconds
+from orderlake.functions.timecols import epoch_seconds, wall_clock
 
 MILESTONES = ("new", "intransit", "delivered")
 
 
 def ntz(value: dt.datetime) -> Column:
     """A wall-clock timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 def order_events(history: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import branch_key_udf
-from orderlake.functions.timecols import epoch_seconds, seconds_to_days
+from orderlake.functions.timecols import epoch_seconds, seconds_to_days, wall_clock
 from orderlake.operators import audits
-from orderlake.sources import tables
+from orderlake.session import new_work_dir
+from orderlake.sources import lake, tables
 
 KNOWN_STATUSES = ("new", "intransit", "delivered")
 
@@ -97,9 +98,6 @@ def validate_history(orders: DataFrame, history: DataFrame) -> DataFrame:
 
 def history_validate(spark: SparkSession, root: str) -> DataFrame:
     """Split history into clean events and quarantined rows; store both and return the clean ones."""
-    from orderlake.session import new_work_dir
-    from orderlake.sources import lake
-
     checked = validate_history(tables.shop_orders(spark, root), tables.order_history(spark, root))
     folder = new_work_dir(spark, "validated")
     checked.write.mode("overwrite").partitionBy("reason").parquet(folder + "/checked")
@@ -122,7 +120,7 @@ LOAD_TIME = dt.datetime(2026, 6, 20)
 def future_dated_events(spark: SparkSession, root: str, load_time: dt.datetime = LOAD_TIME) -> DataFrame:
     """Distinct status events dated after the load time."""
     history = tables.order_history(spark, root)
-    return (history.where(F.col("updated_at") > F.lit(load_time).cast("timestamp_ntz"))
+    return (history.where(F.col("updated_at") > wall_clock(load_time))
             .select("history_id", "order_id", "status", "updated_at").distinct())
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.timecols import day_literal
 from orderlake.operators import sequences
 from orderlake.sources import tables
 
@@ -84,8 +85,8 @@ def daily_status_snapshot(spark: SparkSession, root: str, target_rows: int = 5_0
                      F.to_date("prev_updated_at").alias("next_day"))
     iv = (seq.join(placed, "order_id")
           .select("order_id", "status",
-                  F.greatest("day", "placed_day", F.lit(lo)).alias("first"),
-                  F.least(F.coalesce(F.date_sub("next_day", 1), F.lit(hi)), F.lit(hi)).alias("last"))
+                  F.greatest("day", "placed_day", day_literal(lo)).alias("first"),
+                  F.least(F.coalesce(F.date_sub("next_day", 1), day_literal(hi)), day_literal(hi)).alias("last"))
           .where((F.col("first") <= F.col("last")) & F.col("status").isin(*LIFECYCLE)))
     keyed = iv.join(branches, "order_id")
     deltas = (keyed.select("branch", "status", F.col("first").alias("day"), F.lit(1).alias("dv"))

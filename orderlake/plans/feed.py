@@ -153,3 +153,23 @@ spans AS (SELECT o.branch, date_diff('second', o.order_time, d.updated_at) AS se
 t AS (SELECT branch, CAST(sum(secs) AS HUGEINT) AS s, count(*) AS n FROM spans GROUP BY branch)
 SELECT branch, CAST(sign(s) * ((2 * abs(s) + 864 * n) // (1728 * n)) AS DOUBLE) / 100 AS avg_delivery_time,
        CAST(n AS BIGINT) AS deliveries_count FROM t"""
+
+
+def feed_partition_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic partition: messages, offset range and offsets missing inside it (lost messages).
+
+    Messages are counted once per (partition, offset); the count of missing
+    offsets needs no ordering, so it is one aggregation.
+    """
+    feed_df = tables.status_feed(spark, root).select("feed_partition", "feed_offset").distinct()
+    agg = feed_df.groupBy("feed_partition").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.min("feed_offset").alias("min_offset"),
+        F.max("feed_offset").alias("max_offset"))
+    return agg.withColumn("n_missing", F.col("max_offset") - F.col("min_offset") + 1 - F.col("n_messages"))
+
+
+FEED_PARTITION_GAPS_SQL = """
+SELECT feed_partition, count(DISTINCT feed_offset) AS n_messages, min(feed_offset) AS min_offset,
+       max(feed_offset) AS max_offset,
+       max(feed_offset) - min(feed_offset) + 1 - count(DISTINCT feed_offset) AS n_missing
+FROM status_feed GROUP BY feed_partition"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.timecols import day_literal
 from orderlake.operators import lifecycle, reports
 from orderlake.plans.sqlparts import SILVER_CTE, SPANS_CTE
 from orderlake.session import new_work_dir
@@ -81,7 +82,7 @@ def silver_day_range(spark: SparkSession, root: str, from_day: dt.date = dt.date
 
 def read_day_range(spark: SparkSession, path: str, from_day: dt.date, to_day: dt.date) -> DataFrame:
     """Silver rows of the inclusive day range, read from only those folders."""
-    return read_silver(spark, path).where(F.col("updated_day").between(F.lit(from_day), F.lit(to_day)))
+    return read_silver(spark, path).where(F.col("updated_day").between(day_literal(from_day), day_literal(to_day)))
 
 
 SILVER_DAY_RANGE_SQL = f"""WITH {SILVER_CTE}

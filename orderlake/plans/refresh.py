@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.timecols import epoch_seconds, rounded_mean_days
+from orderlake.functions.timecols import epoch_seconds, rounded_mean_days, wall_clock
 from orderlake.operators import lifecycle, reports
 from orderlake.operators.joins import join_null_safe
 from orderlake.plans import lifecycle as silver_jobs
@@ -174,7 +174,7 @@ def silver_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     silver_path = f"{folder}/silver/allorders"
     orders = tables.shop_orders(spark, root)
     history = tables.order_history(spark, root)
-    cut = F.lit(SPLIT_AT).cast("timestamp_ntz")
+    cut = wall_clock(SPLIT_AT)
     silver_jobs.store_silver(distinct_silver(orders, history.where(F.col("updated_at") < cut)), silver_path)
     late = history.where(F.col("updated_at") >= cut)
     merge_silver(spark, silver_path, f"{folder}/staging/1", orders, late)

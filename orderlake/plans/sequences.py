@@ -218,3 +218,28 @@ def approx_hot_orders(spark: SparkSession, root: str, min_share: float = 0.01) -
 APPROX_HOT_ORDERS_SQL = """
 SELECT order_id, count(*) AS approx_events FROM order_history WHERE order_id IS NOT NULL GROUP BY order_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_history)"""
+
+
+STAGE_ORDER = {"new": 1, "intransit": 2, "delivered": 3}
+
+
+def status_reversals(spark: SparkSession, root: str, target_rows: int = 5_000_000) -> DataFrame:
+    """Events that move an order back to an earlier lifecycle stage (for example delivered, then in transit).
+
+    Only the three lifecycle statuses (exact text) have a stage; the previous
+    event is the order's event just before, in (updated_at, history_id) order.
+    """
+    events = ordered_events(spark, root, with_status_only=True)
+    seq = sequences.with_previous(events, "order_id", ORDER, ["status"], target_rows=target_rows)
+    stage = F.create_map(*[x for k, v in STAGE_ORDER.items() for x in (F.lit(k), F.lit(v))])
+    back = seq.where(F.col("has_prev") & (stage[F.col("status")] < stage[F.col("prev_status")]))
+    return back.select("order_id", "history_id", F.col("prev_status").alias("from_status"),
+                       F.col("status").alias("to_status"), "updated_at")
+
+
+STATUS_REVERSALS_SQL = f"""WITH {STATUS_EVENTS_CTE},
+staged AS (SELECT *, CASE status WHEN 'new' THEN 1 WHEN 'intransit' THEN 2 WHEN 'delivered' THEN 3 END AS s,
+                  CASE prev_status WHEN 'new' THEN 1 WHEN 'intransit' THEN 2 WHEN 'delivered' THEN 3 END AS ps
+           FROM seq)
+SELECT order_id, history_id, prev_status AS from_status, status AS to_status, updated_at
+FROM staged WHERE rn > 1 AND s < ps"""
