@@ -50,10 +50,9 @@ def bronze_snapshot_tables(sources: dict[str, Callable[[], DataFrame]], bronze_r
 
 
 def bronze_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Copy both source tables into a fresh bronze layer twice (a rerun replaces) and report rows copied."""
+    """Copy both source tables into a bronze layer (a rerun replaces the copies) and report rows copied."""
     bronze = new_work_dir(spark, "lake") + "/bronze"
     sources = {name: (lambda n=name: tables.read_table(spark, root, n)) for name in SOURCE_TABLES}
-    bronze_snapshot_tables(sources, bronze, spark)
     return bronze_snapshot_tables(sources, bronze, spark)
 
 
@@ -92,10 +91,9 @@ def refresh(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]], la
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the full refresh twice into one lake folder and return the stored gold values."""
+    """Rebuild every layer of a lake folder from the source tables and return the stored gold values."""
     lake_root = new_work_dir(spark, "lake")
     sources = {name: (lambda n=name: tables.read_table(spark, root, n)) for name in SOURCE_TABLES}
-    refresh(spark, sources, lake_root)
     return refresh(spark, sources, lake_root)
 
 

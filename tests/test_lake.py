@@ -126,3 +126,11 @@ def test_edge_tables_write(spark, scratch):
                         order_history=[(1, 1, "new", T(2024, 1, 1)), (2, 1, "delivered", T(2024, 1, 3))])
     out = refresh.full_refresh(spark, root).collect()
     assert [(r.branch, r.avg_delivery_time, r.deliveries_count) for r in out] == [("a", 2.0, 1)]
+
+
+def test_bronze_rerun_replaces_copies(spark, small, scratch):
+    sources = {n: (lambda n=n: tables.read_table(spark, small, n)) for n in refresh.SOURCE_TABLES}
+    first = rows(refresh.bronze_snapshot_tables(sources, f"{scratch}/bronze", spark))
+    second = rows(refresh.bronze_snapshot_tables(sources, f"{scratch}/bronze", spark))
+    assert first == second
+    assert rows(spark.read.parquet(f"{scratch}/bronze/shop_orders")) == rows(tables.shop_orders(spark, small))
