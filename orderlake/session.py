@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # small shuffles (a few MB) still spread over several tasks, so writing many
+    # day folders is not left to one task; large shuffles are unaffected
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # list day folders with a bounded number of tasks instead of one per folder
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # exact de-duplication state of the streaming jobs grows with the keys seen
