@@ -21,6 +21,7 @@ from orderlake.plans import lifecycle as silver_jobs
 from orderlake.plans.sqlparts import SILVER_CTE, SPANS_CTE, rounded_mean_sql
 from orderlake.session import new_work_dir
 from orderlake.sources import lake, tables
+from orderlake.sources.state import BucketedState, key_ranges
 
 SOURCE_TABLES = ("shop_orders", "order_history")
 
@@ -222,11 +223,16 @@ def branch_contribution(aggs: DataFrame, rows: DataFrame, sign: int = 1) -> Data
 
 
 class GoldState:
-    """Stored running totals behind the gold reports, updated one increment at a time."""
+    """Stored running totals behind the gold reports, updated one increment at a time.
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
-        self.spark, self.folder = spark, folder
-        self.rows = order_rows(orders).cache()
+    Per-order event totals live in a ``BucketedState`` keyed by order range, so
+    an increment reads and rewrites only the buckets of the orders it touches,
+    and reads only those orders' rows from the orders table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, width: int = 100_000):
+        self.spark, self.folder, self.orders, self.width = spark, folder, orders, width
+        self.state = BucketedState(spark, f"{folder}/orders", "order_id", AGG_SCHEMA, width)
         self.version = 0
 
     def _path(self, name: str, version: int) -> str:
@@ -235,6 +241,11 @@ class GoldState:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name, self.version))
 
+    def _rows_of(self, aggs: DataFrame) -> DataFrame:
+        buckets = {r[0] for r in aggs.select(self.state.bucket()).distinct().collect()}
+        near = self.orders.where(key_ranges("order_id", buckets, self.width))
+        return order_rows(near.join(aggs.select("order_id"), "order_id", "left_semi"))
+
     def applied(self) -> set[str]:
         path = self._path("batches", self.version)
         if not lake.path_exists(self.spark, path):
@@ -244,29 +255,30 @@ class GoldState:
     def build(self, events: DataFrame, batch_key: str) -> None:
         """Initial totals from a first set of events."""
         aggs = order_event_totals(events)
-        self._write(aggs, branch_contribution(aggs, self.rows), {batch_key})
+        self.state.write(aggs, 1, None)
+        stored = self.state.read(1)
+        self._write(branch_contribution(stored, self._rows_of(stored)), {batch_key})
 
     def apply(self, events: DataFrame, batch_key: str) -> None:
         """Add an increment of events; an increment applied before changes nothing."""
         done = self.applied()
         if batch_key in done:
             return
-        old = self._read("orders", AGG_SCHEMA)
         delta = order_event_totals(events)
-        touched = delta.select("order_id")
-        before = old.join(touched, "order_id", "left_semi")
+        before = self.state.read_keys(delta.select("order_id"), self.version)
         after = (before.unionByName(delta).groupBy("order_id")
                  .agg(F.sum("m").alias("m"), F.sum("n").alias("n"), F.sum("s").alias("s")))
-        change = branch_contribution(after, self.rows).unionByName(branch_contribution(before, self.rows, -1))
+        self.state.write(after, self.version + 1, self.version)
+        stored = self.state.read_keys(delta.select("order_id"), self.version + 1)
+        rows = self._rows_of(stored)
+        change = branch_contribution(stored, rows).unionByName(branch_contribution(before, rows, -1))
         totals = self._read("totals", TOTALS_SCHEMA).unionByName(change).groupBy("branch").agg(
             F.sum("n_spans").cast("bigint").alias("n_spans"),
             F.sum("total_seconds").cast("decimal(38,0)").alias("total_seconds"))
-        orders_state = old.join(touched, "order_id", "left_anti").unionByName(after)
-        self._write(orders_state, totals, done | {batch_key})
+        self._write(totals, done | {batch_key})
 
-    def _write(self, aggs: DataFrame, totals: DataFrame, batches: set[str]) -> None:
+    def _write(self, totals: DataFrame, batches: set[str]) -> None:
         nxt = self.version + 1
-        lake.parquet_overwrite(aggs.select("order_id", "m", "n", "s"), self._path("orders", nxt))
         lake.parquet_overwrite(totals.where(F.col("n_spans") > 0).coalesce(1), self._path("totals", nxt))
         self.spark.createDataFrame([(b,) for b in sorted(batches)], "batch STRING") \
             .coalesce(1).write.mode("overwrite").parquet(self._path("batches", nxt))
@@ -290,9 +302,7 @@ def gold_incremental_update(spark: SparkSession, root: str) -> DataFrame:
     increment = history.where(F.col("history_id") > mid)
     state.apply(increment, f"{mid}..")
     state.apply(increment, f"{mid}..")
-    out = state.report()
-    state.rows.unpersist()
-    return out
+    return state.report()
 
 
 GOLD_INCREMENTAL_UPDATE_SQL = f"""WITH {SPANS_CTE},

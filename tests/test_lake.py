@@ -134,3 +134,30 @@ def test_bronze_rerun_replaces_copies(spark, small, scratch):
     second = rows(refresh.bronze_snapshot_tables(sources, f"{scratch}/bronze", spark))
     assert first == second
     assert rows(spark.read.parquet(f"{scratch}/bronze/shop_orders")) == rows(tables.shop_orders(spark, small))
+
+
+def test_gold_increments_with_many_buckets(spark, small, scratch):
+    history = tables.order_history(spark, small)
+    state = refresh.GoldState(spark, scratch, tables.shop_orders(spark, small), width=37)
+    state.build(history.where("history_id <= 2000"), "a")
+    state.apply(history.where("history_id > 2000"), "b")
+    state.apply(history.where("history_id > 2000"), "b")
+    want = rows(lifecycle.span_totals(tables.shop_orders(spark, small), history))
+    got = rows(spark.read.parquet(f"{scratch}/totals/v{state.version:05d}"))
+    assert got == want
+
+
+def test_bucketed_state_rewrites_only_touched_buckets(spark, scratch):
+    from orderlake.sources.state import BucketedState, key_ranges
+    st = BucketedState(spark, scratch, "k", "k BIGINT, x BIGINT", width=10)
+    st.write(spark.createDataFrame([(i, i) for i in range(50)], "k BIGINT, x BIGINT"), 1, None)
+    st.write(spark.createDataFrame([(3, 100), (4, 100), (60, 6)], "k BIGINT, x BIGINT"), 2, 1)
+    assert st.manifest(2) == {0: 2, 1: 1, 2: 1, 3: 1, 4: 1, 6: 2}
+    got = {r.k: r.x for r in st.read().collect()}
+    assert got[3] == 100 and got[4] == 100 and got[60] == 6 and got[5] == 5 and len(got) == 51
+    assert {r.k: r.x for r in st.read(1).collect()}[3] == 3
+    keys = spark.createDataFrame([(3,), (41,)], "k BIGINT")
+    assert sorted((r.k, r.x) for r in st.read_keys(keys).collect()) == [(3, 100), (41, 41)]
+    df = spark.range(100).withColumnRenamed("id", "k")
+    assert sorted(r.k for r in df.where(key_ranges("k", {1, 2, 5}, 10)).collect()) == \
+        list(range(10, 30)) + list(range(50, 60))
