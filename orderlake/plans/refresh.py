@@ -254,8 +254,9 @@ class GoldState:
 
     def build(self, events: DataFrame, batch_key: str) -> None:
         """Initial totals from a first set of events."""
-        aggs = order_event_totals(events)
+        aggs = order_event_totals(events).persist()
         self.state.write(aggs, 1, None)
+        aggs.unpersist()
         stored = self.state.read(1)
         self._write(branch_contribution(stored, self._rows_of(stored)), {batch_key})
 
@@ -264,7 +265,8 @@ class GoldState:
         done = self.applied()
         if batch_key in done:
             return
-        delta = order_event_totals(events)
+        # the increment's per-order totals feed several small lookups; compute them once
+        delta = order_event_totals(events).persist()
         before = self.state.read_keys(delta.select("order_id"), self.version)
         after = (before.unionByName(delta).groupBy("order_id")
                  .agg(F.sum("m").alias("m"), F.sum("n").alias("n"), F.sum("s").alias("s")))
@@ -276,6 +278,7 @@ class GoldState:
             F.sum("n_spans").cast("bigint").alias("n_spans"),
             F.sum("total_seconds").cast("decimal(38,0)").alias("total_seconds"))
         self._write(totals, done | {batch_key})
+        delta.unpersist()
 
     def _write(self, totals: DataFrame, batches: set[str]) -> None:
         nxt = self.version + 1
