@@ -143,25 +143,46 @@ def distinct_silver(orders: DataFrame, history: DataFrame) -> DataFrame:
     return lifecycle.silver_events(orders.distinct(), history.distinct())
 
 
+INDEX_SCHEMA = "history_id BIGINT, updated_day DATE"
+
+
+def silver_key_index(spark: SparkSession, folder: str, width: int = 1_000_000) -> BucketedState:
+    """Index of the day that holds each event key in silver, stored in key-range buckets."""
+    return BucketedState(spark, folder, "history_id", INDEX_SCHEMA, width)
+
+
+def index_rows(silver: DataFrame) -> DataFrame:
+    return silver.select("history_id", "updated_day").distinct()
+
+
 def merge_silver(spark: SparkSession, silver_path: str, staging: str, orders: DataFrame,
-                 batch: DataFrame) -> None:
+                 batch: DataFrame, index: BucketedState | None = None, version: int | None = None) -> None:
     """Merge a batch of status events into day-partitioned silver by history_id.
 
     Rows of a history_id seen again are replaced, never added. Only the days
     that hold the batch's rows, or stored rows of its history_ids, are
-    rewritten: the new content of those days is staged first, then swapped in
-    with a dynamic partition overwrite.
+    rewritten: their new content is staged first, then swapped in with a
+    dynamic partition overwrite. With a key ``index`` the stored days of the
+    batch's keys come from the index buckets of those keys (and the index is
+    updated as ``version``); without one, silver's key column is scanned.
     """
-    new_rows = distinct_silver(orders, batch)
+    new_rows = distinct_silver(orders, batch).persist()
     stored = silver_jobs.read_silver(spark, silver_path)
     ids = batch.select("history_id").distinct()
-    old_days = stored.join(ids, "history_id", "left_semi").select("updated_day")
-    days = new_rows.select("updated_day").union(old_days).distinct()
-    kept = (stored.join(days, "updated_day", "left_semi").join(ids, "history_id", "left_anti"))
+    if index is not None:
+        old_days = index.read_keys(ids, version - 1).select("updated_day")
+    else:
+        old_days = stored.join(ids, "history_id", "left_semi").select("updated_day")
+    # one row per day of the fixed calendar span, so the list stays small
+    days = [r[0] for r in new_rows.select("updated_day").union(old_days).distinct().collect()]
+    kept = stored.where(F.col("updated_day").isin(days)).join(ids, "history_id", "left_anti")
     content = kept.unionByName(new_rows.select(*kept.columns)).distinct()
     lake.partitioned_overwrite(content, staging, ["updated_day"])
     staged = silver_jobs.read_silver(spark, staging)
     lake.replace_partitions(staged, silver_path, ["updated_day"])
+    if index is not None:
+        index.write(index_rows(new_rows), version, version - 1)
+    new_rows.unpersist()
 
 
 SPLIT_AT = dt.datetime(2025, 7, 1)
@@ -174,10 +195,12 @@ def silver_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     orders = tables.shop_orders(spark, root)
     history = tables.order_history(spark, root)
     cut = wall_clock(SPLIT_AT)
+    index = silver_key_index(spark, f"{folder}/silver/allorders_keys")
     silver_jobs.store_silver(distinct_silver(orders, history.where(F.col("updated_at") < cut)), silver_path)
+    index.write(index_rows(silver_jobs.read_silver(spark, silver_path)), 1, None)
     late = history.where(F.col("updated_at") >= cut)
-    merge_silver(spark, silver_path, f"{folder}/staging/1", orders, late)
-    merge_silver(spark, silver_path, f"{folder}/staging/2", orders, late)
+    merge_silver(spark, silver_path, f"{folder}/staging/1", orders, late, index, 2)
+    merge_silver(spark, silver_path, f"{folder}/staging/2", orders, late, index, 3)
     return silver_jobs.read_silver(spark, silver_path)
 
 

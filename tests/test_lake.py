@@ -161,3 +161,21 @@ def test_bucketed_state_rewrites_only_touched_buckets(spark, scratch):
     df = spark.range(100).withColumnRenamed("id", "k")
     assert sorted(r.k for r in df.where(key_ranges("k", {1, 2, 5}, 10)).collect()) == \
         list(range(10, 30)) + list(range(50, 60))
+
+
+def test_silver_merge_with_key_index_matches_scan(spark, small, scratch):
+    orders = tables.shop_orders(spark, small)
+    history = tables.order_history(spark, small)
+    cut = F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    path = f"{scratch}/silver"
+    index = refresh.silver_key_index(spark, f"{scratch}/keys", width=500)
+    silver_jobs.store_silver(refresh.distinct_silver(orders, history.where(F.col("updated_at") < cut)), path)
+    index.write(refresh.index_rows(silver_jobs.read_silver(spark, path)), 1, None)
+    late = history.where(F.col("updated_at") >= cut)
+    refresh.merge_silver(spark, path, f"{scratch}/st1", orders, late, index, 2)
+    refresh.merge_silver(spark, path, f"{scratch}/st2", orders, late, index, 3)
+    moved = late.limit(5).withColumn("updated_at", F.lit("2024-02-02 10:00:00").cast("timestamp_ntz"))
+    refresh.merge_silver(spark, path, f"{scratch}/st3", orders, moved, index, 4)
+    want = refresh.distinct_silver(orders, history.join(moved.select("history_id"), "history_id", "left_anti")
+                                   .unionByName(moved))
+    assert rows(silver_jobs.read_silver(spark, path)) == rows(want)
