@@ -9,6 +9,7 @@ from orderlake.operators import changes as cdc
 from orderlake.operators import sequences
 from orderlake.session import new_work_dir
 from orderlake.sources import lake, tables
+from orderlake.sources.state import BucketedState
 
 STATE_SCHEMA = "order_id BIGINT, order_time TIMESTAMP_NTZ, branch STRING, last_lsn BIGINT, deleted BOOLEAN"
 
@@ -19,17 +20,18 @@ def lsn_median(changes: DataFrame) -> int:
 
 
 def apply_batches(spark: SparkSession, batches: list[DataFrame], folder: str) -> DataFrame:
-    """Merge each batch into the stored state, writing each version to its own folder.
+    """Merge each batch into the stored orders state and return the final state.
 
-    A version is never overwritten while it is read; the last one is returned.
+    The state lives in order-id range buckets; each batch reads and rewrites
+    only the buckets of the orders it changes, as a new version.
     """
-    state = None
-    for i, batch in enumerate(batches):
-        merged = cdc.merge_state(state, cdc.distinct_changes(batch))
-        path = f"{folder}/v{i:05d}"
-        lake.parquet_overwrite(merged, path)
-        state = spark.read.schema(STATE_SCHEMA).parquet(path)
-    return state
+    state = BucketedState(spark, folder, "order_id", STATE_SCHEMA)
+    for i, batch in enumerate(batches, start=1):
+        changes = cdc.distinct_changes(batch).persist()
+        old = state.read_keys(changes.select("order_id"), i - 1) if i > 1 else None
+        state.write(cdc.merge_state(old, changes), i, i - 1 if i > 1 else None)
+        changes.unpersist()
+    return state.read()
 
 
 def order_changes_upsert(spark: SparkSession, root: str) -> DataFrame:
