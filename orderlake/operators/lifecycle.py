@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.timecols import elapsed_days, epoch_seconds, seconds_to_days, wall_day
+from orderlake.functions.timecols import elapsed_days, epoch_seconds, wall_day
 
 SILVER_COLUMNS = ("order_id", "order_time", "branch", "history_id", "status", "updated_at")
 
@@ -130,10 +130,6 @@ def weighted_spans(orders: DataFrame, history: DataFrame, by: Sequence[str] = ("
         (F.col("m") * F.col("c") * F.col("k") * F.col("n")).alias("weight"))
 
 
-def spans_days(seconds) -> Column:
-    return seconds_to_days(seconds)
-
-
 def silver_span_totals(silver: DataFrame, by: Sequence[str] = ("branch",),
                        end_by: Mapping[str, Column] | None = None,
                        opening: str = "new", closing: str = "delivered") -> DataFrame:
