@@ -82,7 +82,10 @@ def read_marker(spark: SparkSession, path: str, default: int | None = None) -> i
 
 
 def list_versions(spark: SparkSession, folder: str, prefix: str = "v") -> list[int]:
-    """Version numbers of the ``<prefix><n>`` sub-folders of ``folder`` (empty when absent)."""
+    """Integers ``n`` of the ``<prefix><n>`` sub-folders of ``folder``, sorted (empty when absent).
+
+    Serves both version folders (``v3``) and integer partition folders (``bucket=-1``).
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -91,6 +94,6 @@ def list_versions(spark: SparkSession, folder: str, prefix: str = "v") -> list[i
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit():
             found.append(int(name[len(prefix):]))
     return sorted(found)
