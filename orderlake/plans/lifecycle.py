@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.text import branch_key_udf
 from orderlake.functions.timecols import day_literal
 from orderlake.operators import lifecycle, reports
+from orderlake.operators.joins import join_null_safe
 from orderlake.plans.sqlparts import SILVER_CTE, SPANS_CTE
 from orderlake.session import new_work_dir
 from orderlake.sources import lake, tables
@@ -50,6 +52,29 @@ SELECT order_id, history_id, branch, start_time, end_time, CAST(secs AS DOUBLE)
 FROM spans"""
 
 
+def delivery_spans_by_branch_key(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery spans with the canonical branch key beside the raw branch.
+
+    Span-level reports can then merge spelling variants the way the merged gold
+    report does. The key is computed once per distinct branch spelling of the
+    orders table (a few rows) and joined back null-safe, so a null branch keeps
+    its spans with a null key; the join strategy is left to adaptive execution.
+    """
+    spans = lifecycle.delivery_spans(build_silver(spark, root))
+    keys = (tables.shop_orders(spark, root).select("branch").distinct()
+            .withColumn("branch_key", branch_key_udf(F.col("branch"))))
+    keyed = join_null_safe(spans, keys, ["branch"])
+    return keyed.select("order_id", "history_id", "branch", "branch_key", "start_time", "end_time",
+                        "delivery_time")
+
+
+DELIVERY_SPANS_BY_BRANCH_KEY_SQL = f"""WITH {SPANS_CTE}
+SELECT order_id, history_id, branch,
+       lower(trim(regexp_replace(nfc_normalize(branch), '\\s+', ' ', 'g'))) AS branch_key,
+       start_time, end_time, CAST(secs AS DOUBLE) / 86400 AS delivery_time
+FROM spans"""
+
+
 def preview_order() -> list:
     """Time order of the preview: updated_at, history_id, order_time, branch, nulls first."""
     return [F.asc_nulls_first(c) for c in ("updated_at", "history_id", "order_time", "branch")]
