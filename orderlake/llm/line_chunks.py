@@ -19,8 +19,6 @@ from orderlake.session import new_work_dir
 
 #: Lines that the rolling hash covers, and mean lines of a chunk (a power of two).
 WINDOW, MEAN_LINES = 2, 4
-#: A line of text: something other than white space, twice in a chunk.
-TWO_LINES = r"(?s)\S[^\n]*\n.*\S"
 
 
 def rolling(hashes: Column, at: Column, window: int) -> Column:
@@ -60,7 +58,7 @@ def repeated_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """(doc_id, places): the chunks of each document that stand in the corpus before."""
     chunks = docs.where(F.col(doc_id).isNotNull() & F.col(text).contains("\n")).select(
         F.col(doc_id).alias("doc_id"), F.posexplode(line_chunks(F.col(text))).alias("place", "chunk")).where(
-        F.col("chunk").rlike(TWO_LINES)).withColumn("hash", F.xxhash64("chunk"))
+        F.btrim("chunk", F.lit(" \t\r\n")).contains("\n")).withColumn("hash", F.xxhash64("chunk"))
     often = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     suspects = chunks.join(often, "hash")
     # equal text, not equal hashes, makes a repetition
