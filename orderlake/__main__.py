@@ -1,6 +1,6 @@
 """Run one job over a folder of source tables.
 
-usage: python -m orderlake JOB ROOT [--out PATH] [--master local[*]] [--show N]
+usage: python -m orderlake JOB ROOT [--out PATH] [--master URL] [--show N]
        python -m orderlake --list
 """
 
@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="JOB")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet source tables")
     parser.add_argument("--out", help="write the result as Parquet to this path")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="by default the one that the application was started with")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)

@@ -27,7 +27,7 @@ def hour_bucket(col: str = "updated_at") -> Column:
 
 def with_previous(events: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
                   hot: list | None = None, bucket: Column | None = None,
-                  descending: bool = False, target_rows: int = 5_000_000) -> DataFrame:
+                  descending: bool = False) -> DataFrame:
     """Add ``prev_<c>`` for each column in ``order`` and ``carry`` plus ``has_prev``.
 
     ``order`` columns must make each key's order total. With ``descending`` the
@@ -38,7 +38,7 @@ def with_previous(events: DataFrame, key: str, order: Sequence[str], carry: Sequ
     sort = [F.desc(c) if descending else F.asc(c) for c in order]
     packed = F.struct(*[F.col(c) for c in cols])
     if hot is None:
-        hot = skew.hot_keys(events.select(key), key, target_rows=target_rows)
+        hot = skew.hot_keys(events.select(key), key)
 
     def unpack(name: str, flag: Column) -> list[Column]:
         return [F.col(f"{name}.{c}").alias(f"prev_{c}") for c in cols] + [flag.alias("has_prev")]
@@ -51,7 +51,7 @@ def with_previous(events: DataFrame, key: str, order: Sequence[str], carry: Sequ
 
     if bucket is None:
         bucket = hour_bucket(order[0])
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))  # rows without a key are kept
     staged = events.withColumn("_b", F.when(is_hot, bucket).otherwise(F.lit(0)))
     w = Window.partitionBy(key, "_b").orderBy(*sort)
     staged = staged.select("*", F.lag(packed).over(w).alias("_prev"), F.row_number().over(w).alias("_rn"))
@@ -71,8 +71,7 @@ def with_previous(events: DataFrame, key: str, order: Sequence[str], carry: Sequ
 
 
 def ordered_paths(events: DataFrame, key: str, order: Sequence[str], value: str,
-                  sep: str = " > ", hot: list | None = None, bucket: Column | None = None,
-                  target_rows: int = 5_000_000) -> DataFrame:
+                  sep: str = " > ", hot: list | None = None, bucket: Column | None = None) -> DataFrame:
     """Per key: its ``value`` column joined by ``sep`` in order, and the count of values.
 
     Values are gathered per (key, bucket) first, so a hot key's path is built
@@ -80,7 +79,7 @@ def ordered_paths(events: DataFrame, key: str, order: Sequence[str], value: str,
     Columns: key, path, n_steps.
     """
     if hot is None:
-        hot = skew.hot_keys(events.select(key), key, target_rows=target_rows)
+        hot = skew.hot_keys(events.select(key), key)
     if bucket is None:
         bucket = hour_bucket(order[0])
     staged = events.withColumn("_b", F.when(F.col(key).isin(hot), bucket).otherwise(F.lit(0))) if hot \

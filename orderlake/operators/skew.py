@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A key with a hundredth of all rows would outlast a hundred equal tasks.
+HOT_SHARE = 0.01
+
 
 def key_counts(df: DataFrame, key: str, min_share: float) -> tuple[int, list[tuple[object, int]]]:
     """Total rows and exact counts of the keys holding at least ``min_share`` of them.
@@ -33,17 +36,9 @@ def key_counts(df: DataFrame, key: str, min_share: float) -> tuple[int, list[tup
     return total, sorted(hot, key=lambda kv: (-kv[1], kv[0]))
 
 
-def hot_keys(df: DataFrame, key: str, target_rows: int = 5_000_000,
-             min_share: float | None = None) -> list:
-    """Keys too large for one task: at least ``target_rows`` rows (or ``min_share`` of all rows).
+def hot_keys(df: DataFrame, key: str, min_share: float = HOT_SHARE) -> list:
+    """Keys that hold at least ``min_share`` of all rows, whatever the size of the table.
 
-    Returns a Python list bounded by ``1 / share``; empty when the table is too
-    small for any key to reach the target.
+    Returns a Python list of at most ``1 / min_share`` keys.
     """
-    if min_share is None:
-        total = df.count()
-        if total < target_rows:
-            return []
-        min_share = max(target_rows / total, 1e-4)
-    _, hot = key_counts(df, key, min_share)
-    return [k for k, _ in hot]
+    return [k for k, _ in key_counts(df, key, min_share)[1]]

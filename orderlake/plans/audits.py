@@ -97,15 +97,12 @@ def validate_history(orders: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def history_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Split history into clean events and quarantined rows; store both and return the clean ones."""
+    """Split history into clean events and quarantined rows, stored by reason; return the clean ones."""
     checked = validate_history(tables.shop_orders(spark, root), tables.order_history(spark, root))
     folder = new_work_dir(spark, "validated")
     checked.write.mode("overwrite").partitionBy("reason").parquet(folder + "/checked")
-    stored = spark.read.parquet(folder + "/checked")
-    lake.parquet_overwrite(stored.where(F.col("reason").isNotNull()), folder + "/quarantine")
-    lake.parquet_overwrite(stored.where(F.col("reason").isNull()).drop("reason"), folder + "/history")
-    return (lake.parquet_scan(spark, folder + "/history", tables.ORDER_HISTORY)
-            .select("history_id", "order_id", "status", "updated_at"))
+    stored = lake.partitioned_scan(spark, folder + "/checked", checked.schema)
+    return stored.where(F.col("reason").isNull()).select("history_id", "order_id", "status", "updated_at")
 
 
 HISTORY_VALIDATE_SQL = """

@@ -61,7 +61,7 @@ SELECT branch, month, n_orders, prev_orders, n_orders - prev_orders AS change,
        CASE WHEN prev_orders > 0 THEN (n_orders - prev_orders) / prev_orders END AS growth FROM j"""
 
 
-def daily_status_snapshot(spark: SparkSession, root: str, target_rows: int = 5_000_000) -> DataFrame:
+def daily_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """For every day, how many orders of each branch stood in each lifecycle status at day end.
 
     Each event holds its order's status from its own day until the day before
@@ -80,7 +80,7 @@ def daily_status_snapshot(spark: SparkSession, root: str, target_rows: int = 5_0
 
     events = tables.order_history(spark, root).where(F.col("order_id").isNotNull()).distinct()
     seq = sequences.with_previous(events, "order_id", ("updated_at", "history_id"), [],
-                                  descending=True, target_rows=target_rows)
+                                  descending=True)
     seq = seq.select("order_id", "status", F.to_date("updated_at").alias("day"),
                      F.to_date("prev_updated_at").alias("next_day"))
     iv = (seq.join(placed, "order_id")

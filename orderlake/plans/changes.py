@@ -49,7 +49,7 @@ last AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY order_id ORDER
 SELECT order_id, order_time, branch, change_lsn AS last_lsn FROM last WHERE op IN ('I', 'U')"""
 
 
-def validity_intervals(changes: DataFrame, target_rows: int = 5_000_000) -> DataFrame:
+def validity_intervals(changes: DataFrame) -> DataFrame:
     """Validity intervals of each order's attributes from its changes (type-2 history).
 
     Each insert or update is valid from its commit until the commit of the
@@ -57,8 +57,7 @@ def validity_intervals(changes: DataFrame, target_rows: int = 5_000_000) -> Data
     gives no row of its own.
     """
     nxt = sequences.with_previous(changes, "order_id", ["change_lsn"], ["committed_at"],
-                                  bucket=F.floor(F.col("change_lsn") / 65536), descending=True,
-                                  target_rows=target_rows)
+                                  bucket=F.floor(F.col("change_lsn") / 65536), descending=True)
     rows = nxt.where(F.col("op").isin("I", "U"))
     return rows.select("order_id", "change_lsn", "order_time", "branch",
                        F.col("committed_at").alias("valid_from"), F.col("prev_committed_at").alias("valid_to"),
@@ -70,8 +69,9 @@ def close_intervals(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     Batches must follow the stored changes in lsn order. Stored rows of orders
     that the batch touches are re-threaded with the batch; rows already closed
-    keep their end.
+    keep their end. Changes that are stored already (delivered again) add nothing.
     """
+    batch = batch.join(stored.select("change_lsn"), "change_lsn", "left_anti")
     touched = batch.select("order_id").distinct()
     open_rows = stored.join(touched, "order_id", "left_semi")
     kept = stored.join(touched, "order_id", "left_anti")
@@ -140,11 +140,11 @@ FROM j WHERE (op IN ('I', 'U') AND n_rows = 0) OR (op = 'D' AND n_rows > 0)
           OR (op IN ('I', 'U') AND NOT coalesce(equal, false))"""
 
 
-def branch_reassignments(spark: SparkSession, root: str, target_rows: int = 5_000_000) -> DataFrame:
+def branch_reassignments(spark: SparkSession, root: str) -> DataFrame:
     """Inserts and updates that move an order to a different branch than its previous change."""
     changes = cdc.distinct_changes(tables.order_changes(spark, root)).where(F.col("op").isin("I", "U"))
     seq = sequences.with_previous(changes, "order_id", ["change_lsn"], ["branch"],
-                                  bucket=F.floor(F.col("change_lsn") / 65536), target_rows=target_rows)
+                                  bucket=F.floor(F.col("change_lsn") / 65536))
     moved = seq.where(F.col("has_prev") & ~F.col("prev_branch").eqNullSafe(F.col("branch")))
     return moved.select("order_id", "change_lsn", "committed_at", F.col("prev_branch").alias("from_branch"),
                         F.col("branch").alias("to_branch"))

@@ -48,6 +48,11 @@ SELECT CAST(row_number() OVER (ORDER BY deliveries_count DESC, branch NULLS FIRS
 FROM counts"""
 
 
+# branch names come back as they were: null has a mark of its own and quotes are doubled
+CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "nullValue": "\\N", "emptyValue": "", "escape": '"', "quoteAll": True}
+
+
 def export_reports(totals: DataFrame, folder: str) -> DataFrame:
     """Write both gold reports as header-bearing CSV files in position order.
 
@@ -58,8 +63,7 @@ def export_reports(totals: DataFrame, folder: str) -> DataFrame:
     cnt = reports.gold_count(totals)
     for name, df in (("deliveries_avg", avg), ("deliveries_count", cnt)):
         (df.coalesce(1).sortWithinPartitions("position").write.mode("overwrite")
-           .option("header", True).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/{name}"))
+           .options(**CSV_TEXT).csv(f"{folder}/{name}"))
     return (avg.select(F.lit("deliveries_avg").alias("report"), "position", "branch",
                        "avg_delivery_time", F.lit(None).cast("bigint").alias("deliveries_count"))
             .unionByName(cnt.select(F.lit("deliveries_count").alias("report"), "position", "branch",
@@ -69,8 +73,7 @@ def export_reports(totals: DataFrame, folder: str) -> DataFrame:
 
 def read_exported(spark: SparkSession, folder: str) -> DataFrame:
     """Read the two exported report files back into the long report table."""
-    reader = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False))
+    reader = spark.read.options(**CSV_TEXT, multiLine=True)
     avg = (reader
            .schema("position BIGINT, branch STRING, avg_delivery_time DOUBLE").csv(f"{folder}/deliveries_avg"))
     cnt = (reader

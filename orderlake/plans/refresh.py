@@ -117,11 +117,11 @@ def append_increment(spark: SparkSession, history: DataFrame, bronze_history: st
     mark = lake.read_marker(spark, mark_path, default_mark)
     rows = history.where(F.col("history_id") > F.lit(mark)).withColumn(HISTORY_PART, F.lit(mark).cast("bigint"))
     lake.replace_partitions(rows, bronze_history, [HISTORY_PART])
-    stored = spark.read.parquet(bronze_history)
-    new_mark = stored.agg(F.max("history_id")).first()[0]
+    stored = lake.partitioned_scan(spark, bronze_history, rows.schema)
+    added = stored.where(F.col(HISTORY_PART) == mark)
+    new_mark = added.agg(F.max("history_id")).first()[0]
     lake.write_marker(spark, mark_path, new_mark if new_mark is not None else mark)
-    return (stored.where(F.col(HISTORY_PART) == mark)
-            .select("history_id", "order_id", "status", "updated_at"))
+    return added.select("history_id", "order_id", "status", "updated_at")
 
 
 def bronze_history_increment(spark: SparkSession, root: str, last_history_id: int = 0) -> DataFrame:
@@ -180,6 +180,7 @@ def merge_silver(spark: SparkSession, silver_path: str, staging: str, orders: Da
     lake.partitioned_overwrite(content, staging, ["updated_day"])
     staged = silver_jobs.read_silver(spark, staging)
     lake.replace_partitions(staged, silver_path, ["updated_day"])
+    lake.empty_partitions(staged, silver_path, "updated_day", days)
     if index is not None:
         index.write(index_rows(new_rows), version, version - 1)
     new_rows.unpersist()

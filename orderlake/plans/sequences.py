@@ -22,10 +22,9 @@ def ordered_events(spark: SparkSession, root: str, with_status_only: bool = Fals
     return events.distinct()
 
 
-def stage_durations(spark: SparkSession, root: str, target_rows: int = 5_000_000) -> DataFrame:
+def stage_durations(spark: SparkSession, root: str) -> DataFrame:
     """Time between consecutive events of each order, summarised per (from, to) status step."""
-    steps = sequences.with_previous(ordered_events(spark, root), "order_id", ORDER, ["status"],
-                                    target_rows=target_rows).where("has_prev")
+    steps = sequences.with_previous(ordered_events(spark, root), "order_id", ORDER, ["status"]).where("has_prev")
     gap = epoch_seconds("updated_at") - epoch_seconds("prev_updated_at")
     agg = steps.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("n"), F.min(gap).alias("mn"), F.sum(gap).alias("sm"), F.max(gap).alias("mx"))
@@ -50,11 +49,10 @@ FROM steps GROUP BY ALL"""
 LEGAL_STEPS = ((None, "new"), ("new", "intransit"), ("intransit", "delivered"))
 
 
-def audit_lifecycle(spark: SparkSession, root: str, min_gap_days: float = 1.0,
-                    target_rows: int = 5_000_000) -> DataFrame:
+def audit_lifecycle(spark: SparkSession, root: str, min_gap_days: float = 1.0) -> DataFrame:
     """Events breaking the lifecycle order, following too soon, or opening at the wrong time."""
     events = ordered_events(spark, root)
-    seq = sequences.with_previous(events, "order_id", ORDER, ["status"], target_rows=target_rows)
+    seq = sequences.with_previous(events, "order_id", ORDER, ["status"])
     legal = F.lit(False)
     for before, after in LEGAL_STEPS:
         prev_ok = ~F.col("has_prev") if before is None else (F.col("has_prev") & (F.col("prev_status") == before))
@@ -92,7 +90,7 @@ rules AS (
 SELECT * FROM rules"""
 
 
-def status_steps(events: DataFrame, target_rows: int = 5_000_000) -> DataFrame:
+def status_steps(events: DataFrame) -> DataFrame:
     """All steps of every order: (from_kind, from_status, to_kind, to_status).
 
     Starts and ends come from a min and max per order (partial aggregations);
@@ -104,16 +102,16 @@ def status_steps(events: DataFrame, target_rows: int = 5_000_000) -> DataFrame:
                          F.lit("status").alias("to_kind"), F.col("first.status").alias("to_status"))
     stops = ends.select(F.lit("status").alias("from_kind"), F.col("last.status").alias("from_status"),
                         F.lit("end").alias("to_kind"), F.lit(None).cast("string").alias("to_status"))
-    inner = (sequences.with_previous(events, "order_id", ORDER, ["status"], target_rows=target_rows)
+    inner = (sequences.with_previous(events, "order_id", ORDER, ["status"])
              .where("has_prev")
              .select(F.lit("status").alias("from_kind"), F.col("prev_status").alias("from_status"),
                      F.lit("status").alias("to_kind"), F.col("status").alias("to_status")))
     return starts.unionByName(inner).unionByName(stops)
 
 
-def status_transition_matrix(spark: SparkSession, root: str, target_rows: int = 5_000_000) -> DataFrame:
+def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Counts and shares of each step between consecutive statuses, with starts and ends."""
-    steps = status_steps(ordered_events(spark, root, with_status_only=True), target_rows)
+    steps = status_steps(ordered_events(spark, root, with_status_only=True))
     counts = steps.groupBy("from_kind", "from_status", "to_kind", "to_status").agg(F.count(F.lit(1)).alias("n"))
     side = Window.partitionBy("from_kind", "from_status")
     return counts.withColumn("share", F.col("n") / F.sum("n").over(side))
@@ -134,10 +132,10 @@ counts AS (SELECT from_kind, from_status, to_kind, to_status, count(*) AS n FROM
 SELECT *, n / sum(n) OVER (PARTITION BY from_kind, from_status) AS share FROM counts"""
 
 
-def status_path_counts(spark: SparkSession, root: str, target_rows: int = 5_000_000) -> DataFrame:
+def status_path_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many orders followed each exact sequence of statuses."""
     paths = sequences.ordered_paths(ordered_events(spark, root, with_status_only=True), "order_id",
-                                    ORDER, "status", target_rows=target_rows)
+                                    ORDER, "status")
     return paths.groupBy("path", "n_steps").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
@@ -187,14 +185,14 @@ def absorption_probabilities(steps: pd.DataFrame, target: str = "delivered", end
     return pd.DataFrame({"status": list(out), "p_delivered": list(out.values())})
 
 
-def status_absorption_probabilities(spark: SparkSession, root: str, target_rows: int = 5_000_000) -> DataFrame:
+def status_absorption_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Probability that an order in each status eventually reaches delivered.
 
     The step chain is aggregated in Spark; the small transition matrix (one row
     per distinct step) is solved exactly in one pandas task.
     """
     events = ordered_events(spark, root, with_status_only=True)
-    steps = status_steps(events, target_rows).where(F.col("from_kind") == "status")
+    steps = status_steps(events).where(F.col("from_kind") == "status")
     counts = steps.groupBy(F.col("from_status").alias("src"),
                            F.coalesce(F.col("to_status"), F.lit("end")).alias("dst")) \
         .agg(F.count(F.lit(1)).alias("n"))
@@ -223,14 +221,14 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_history)"""
 STAGE_ORDER = {"new": 1, "intransit": 2, "delivered": 3}
 
 
-def status_reversals(spark: SparkSession, root: str, target_rows: int = 5_000_000) -> DataFrame:
+def status_reversals(spark: SparkSession, root: str) -> DataFrame:
     """Events that move an order back to an earlier lifecycle stage (for example delivered, then in transit).
 
     Only the three lifecycle statuses (exact text) have a stage; the previous
     event is the order's event just before, in (updated_at, history_id) order.
     """
     events = ordered_events(spark, root, with_status_only=True)
-    seq = sequences.with_previous(events, "order_id", ORDER, ["status"], target_rows=target_rows)
+    seq = sequences.with_previous(events, "order_id", ORDER, ["status"])
     stage = F.create_map(*[x for k, v in STAGE_ORDER.items() for x in (F.lit(k), F.lit(v))])
     back = seq.where(F.col("has_prev") & (stage[F.col("status")] < stage[F.col("prev_status")]))
     return back.select("order_id", "history_id", F.col("prev_status").alias("from_status"),

@@ -50,6 +50,16 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
        .partitionBy(*by).parquet(path))
 
 
+def empty_partitions(df: DataFrame, path: str, by: str, touched: Sequence) -> None:
+    """Overwrite with nothing those folders of the ``touched`` values for which ``df`` has no row left.
+
+    A dynamic overwrite leaves such folders as they were.
+    """
+    left = {r[0] for r in df.select(by).distinct().collect()}
+    for value in sorted(set(touched) - left):
+        df.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{by}={value}")
+
+
 def partitioned_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder-partitioned table; partition values come from folder names.
 

@@ -23,8 +23,14 @@ def test_hot_keys_find_the_test_order(spark, small):
         assert exact[k] == n
 
 
-def test_hot_keys_empty_when_table_is_small(spark, small):
-    assert skew.hot_keys(tables.order_history(spark, small).select("order_id"), "order_id") == []
+def test_hot_keys_go_by_share_at_every_size(spark, small):
+    assert skew.hot_keys(tables.order_history(spark, small).select("order_id"), "order_id") == [7]
+
+
+def test_rows_without_a_key_survive_the_split(spark):
+    events = spark.createDataFrame([(1, None), (2, 7), (3, 7)], "history_id bigint, order_id bigint").selectExpr(
+        "*", "timestamp_ntz'2024-01-01 00:00:00' updated_at", "'new' status")
+    assert sequences.with_previous(events, "order_id", ORDER, ["status"], hot=[7]).count() == 3
 
 
 def test_previous_event_split_equals_plain_window(spark, odd):
@@ -32,8 +38,8 @@ def test_previous_event_split_equals_plain_window(spark, odd):
     plain = sequences.with_previous(events, "order_id", ORDER, ["status"], hot=[])
     split = sequences.with_previous(events, "order_id", ORDER, ["status"], hot=[7])
     assert rows(plain) == rows(split)
-    forced = sequences.with_previous(events, "order_id", ORDER, ["status"], target_rows=20)
-    assert rows(forced) == rows(plain)
+    found = sequences.with_previous(events, "order_id", ORDER, ["status"])
+    assert rows(found) == rows(plain)
 
 
 def test_next_event_split_equals_plain_window(spark, odd):
@@ -50,7 +56,10 @@ def test_paths_split_equal_plain(spark, odd):
     assert rows(plain) == rows(split)
 
 
-def test_jobs_agree_with_hot_splitting(spark, small):
+def test_jobs_agree_with_hot_splitting(spark, small, monkeypatch):
     for job in (seq_jobs.stage_durations, seq_jobs.audit_lifecycle, seq_jobs.status_transition_matrix,
                 seq_jobs.status_path_counts, calendar.daily_status_snapshot, changes.branch_reassignments):
-        assert rows(job(spark, small, target_rows=50)) == rows(job(spark, small)), job.__name__
+        split = rows(job(spark, small))
+        with monkeypatch.context() as patch:
+            patch.setattr(skew, "hot_keys", lambda *_, **__: [])
+            assert rows(job(spark, small)) == split, job.__name__
