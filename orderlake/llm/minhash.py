@@ -4,20 +4,29 @@ Every word shingle is hashed once; a family of universal hash functions then per
 vectorised blocks, and a fingerprint keeps the smallest value of each permutation. The share of equal
 values in two fingerprints estimates the Jaccard similarity of the shingle sets.
 
+Near-duplicates are found by bands of smallest values: documents that agree on a whole band meet in Spark,
+and their exact Jaccard similarity decides. Texts with one shingle set are compared once.
+
 Null texts are taken as empty; all texts without words share one fingerprint.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.components import run_numbers, whole_runs
 from orderlake.llm.shingles import shingle_hashes
+from orderlake.session import new_work_dir
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
+#: A pair with similarity 0.8 misses all bands once in 20,000 times.
+BANDS, BAND_VALUES = 25, 5
 
 
 class MinHash:
@@ -92,3 +101,63 @@ def compare_texts(rows: DataFrame, keep: list[str], text: str, others: list[str]
                 yield pa.record_batch([*(batch.column(c) for c in keep), *found], names=names)
 
     return source.mapInArrow(run, ", ".join(fields))
+
+
+def similar_documents(docs: DataFrame, least: float = 0.8, words: int = SHINGLE_WORDS, bands: int = BANDS,
+                      band_values: int = BAND_VALUES, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b, jaccard) of texts at least ``least`` alike, and the membership (doc_id, node).
+
+    A node is the smallest key among documents with one shingle set; pairs name nodes, ``a`` below ``b``.
+    Rows without a key are left out.
+    """
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "minhash")
+    rows = docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+
+    def sketch(batches):
+        family = MinHash(bands * band_values, words)
+        for batch in batches:
+            contents, keys = [], []
+            for value in batch.column(1):
+                hashes = np.unique(family.hashes(value.as_py()))
+                contents.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).hexdigest())
+                low = family.smallest(hashes).reshape(bands, band_values)
+                keys.append([int.from_bytes(hashlib.blake2b(b.tobytes(), digest_size=8).digest(), "little", signed=True) for b in low])
+            yield pa.record_batch([batch.column(0), pa.array(contents, pa.string()), pa.array(keys, pa.list_(pa.int64()))],
+                                  names=["doc_id", "content", "bands"])
+
+    rows.mapInArrow(sketch, "doc_id bigint, content string, bands array<bigint>").write.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches")
+    nodes = sketches.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+
+    def meet(batches):
+        for batch in whole_runs(batches, ("band", "value")):
+            run, node, step = run_numbers(batch, ("band", "value")), batch.column("node").to_numpy(), 0
+            left = np.arange(len(node))
+            while len(left):
+                step += 1
+                left = left[left + step < len(node)]
+                left = left[run[left] == run[left + step]]
+                yield pa.record_batch([pa.array(node[left]), pa.array(node[left + step])], names=["a", "b"])
+
+    met = nodes.select("node", F.posexplode("bands").alias("band", "value")).repartition("band", "value").sortWithinPartitions(
+        "band", "value", "node").mapInArrow(meet, "a bigint, b bigint").distinct()
+    met.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/pairs")
+
+    def sets(batches):
+        family = MinHash(1, words)
+        for batch in batches:
+            found = [np.unique(family.hashes(t.as_py())).view(np.int64) for t in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
+
+    wanted = pairs.select("a").union(pairs.select("b")).distinct()
+    rows.dropDuplicates(["doc_id"]).join(wanted, F.col("doc_id") == F.col("a"), "left_semi").mapInArrow(
+        sets, "node bigint, shingles array<bigint>").write.parquet(f"{folder}/sets")
+    shingles = spark.read.parquet(f"{folder}/sets")
+    both = pairs.join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
+        shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    alike = both.select("a", "b", (shared / (F.size("x") + F.size("y") - shared)).alias("jaccard")).where(F.col("jaccard") >= least)
+    return alike, sketches.join(nodes.select("content", "node"), "content").select("doc_id", "node")

@@ -140,3 +140,21 @@ def test_likeness_follows_the_jaccard_similarity(spark):
         shared = max(0, 596 - k)
         assert abs(near[k] - shared / (2 * 596 - shared)) < 0.15
     assert near[0] == near[-1] == 1 and near[-2] < 0.1
+
+
+def test_similar_documents_equal_brute_force(spark):
+    texts = edited_texts()
+    docs = spark.createDataFrame([(k + 1, t, 1) for k, t in enumerate(texts)], "doc_id bigint, text string, node int").repartition(6)
+    pairs, members = minhash.similar_documents(docs)
+    sets = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        sets.append(frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset())
+    node = {s: k + 1 for k, s in reversed(list(enumerate(sets)))}
+    assert {r["doc_id"]: r["node"] for r in members.collect()} == {k + 1: node[s] for k, s in enumerate(sets)}
+    distinct = sorted((k, s) for s, k in node.items())
+    wanted = {(a, b): len(x & y) / len(x | y) for i, (a, x) in enumerate(distinct) for b, y in distinct[i + 1:]
+              if x | y and len(x & y) / len(x | y) >= 0.8}
+    found = {(r["a"], r["b"]): r["jaccard"] for r in pairs.collect()}
+    assert wanted and found == pytest.approx(wanted)
+    assert minhash.similar_documents(docs.limit(0))[0].count() == 0
