@@ -1,12 +1,13 @@
 """Run one job over a folder of source tables.
 
-usage: python -m orderlake JOB ROOT [--out PATH] [--master URL] [--show N]
+usage: python -m orderlake JOB ROOT [--lake PATH] [--out PATH] [--master URL] [--show N]
        python -m orderlake --list
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from orderlake.jobs import registry
@@ -18,6 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="orderlake", description="Order-lifecycle analytics on Spark.")
     parser.add_argument("job", nargs="?", choices=sorted(jobs), metavar="JOB")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet source tables")
+    parser.add_argument("--lake", help="folder of the lake that a storing job replaces or extends; by default a new one")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--master", help="by default the one that the application was started with")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
@@ -29,8 +31,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.root:
         parser.error("ROOT is required")
+    if args.lake and "lake_root" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} keeps no lake")
     spark = build_session(args.master)
-    result = jobs[args.job](spark, args.root)
+    result = jobs[args.job](spark, args.root, **({"lake_root": args.lake} if args.lake else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -8,17 +8,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans import (
-    audits, calendar, changes, feed, gold, lifecycle, orders, refresh, sequences, spanstats, streams,
+    audits, calendar, changes, feed, forecasts, gold, lifecycle, orders, refresh, sequences, spanstats, streams, updates,
 )
 
-MODULES = (audits, calendar, changes, feed, gold, lifecycle, orders, refresh, sequences, spanstats, streams)
+MODULES = (audits, calendar, changes, feed, forecasts, gold, lifecycle, orders, refresh, sequences, spanstats, streams,
+           updates)
 
 # helpers in the job modules that are building blocks, not jobs over a source folder
 NOT_JOBS = {"build_silver", "branch_totals", "branch_spans", "ordered_events", "read_silver", "store_silver",
             "read_day_range", "read_exported", "export_reports", "distinct_silver", "merge_silver",
             "append_increment", "bronze_snapshot_tables", "refresh", "validate_history", "status_steps",
             "absorption_probabilities", "dense_number", "number_after", "apply_batches", "close_intervals",
-            "validity_intervals", "lsn_median", "order_event_totals", "order_rows", "branch_contribution",
+            "validity_intervals", "lsn_median",
             "epoch_micros_py", "preview_order", "rounded_mean_sql"}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import branch_key_udf
-from orderlake.functions.timecols import day_literal
+from orderlake.functions.timecols import day_literal, wall_clock
 from orderlake.operators import lifecycle, reports
 from orderlake.operators.joins import join_null_safe
 from orderlake.plans.sqlparts import SILVER_CTE, SPANS_CTE
@@ -31,9 +31,9 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return lake.partitioned_scan(spark, path, tables.SILVER).select(*tables.SILVER.fieldNames())
 
 
-def silver_order_events(spark: SparkSession, root: str) -> DataFrame:
+def silver_order_events(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Build silver, store it partitioned by day (replacing any previous table) and read it back."""
-    path = new_work_dir(spark, "silver") + "/allorders"
+    path = (lake_root or new_work_dir(spark, "lake")) + "/silver/allorders"
     store_silver(build_silver(spark, root), path)
     return read_silver(spark, path)
 
@@ -94,14 +94,17 @@ FROM silver ORDER BY updated_at NULLS FIRST, history_id NULLS FIRST, order_time
 
 
 def silver_day_range(spark: SparkSession, root: str, from_day: dt.date = dt.date(2025, 1, 1),
-                     to_day: dt.date = dt.date(2025, 1, 31)) -> DataFrame:
-    """Store silver by day, then read back only the folders of the requested days.
+                     to_day: dt.date = dt.date(2025, 1, 31), lake_root: str | None = None) -> DataFrame:
+    """Silver events of a range of days, read from the folders of those days only.
 
-    The day predicate is on the partition column, so the scan lists and opens
-    only the matching folders (``PartitionFilters`` in the plan).
+    Reads the silver table of ``lake_root``. Without a lake, the requested days alone are built and stored.
     """
-    path = new_work_dir(spark, "silver") + "/allorders"
-    store_silver(build_silver(spark, root), path)
+    if lake_root:
+        return read_day_range(spark, f"{lake_root}/silver/allorders", from_day, to_day)
+    path = new_work_dir(spark, "lake") + "/silver/allorders"
+    start, end = (wall_clock(dt.datetime.combine(d, dt.time())) for d in (from_day, to_day + dt.timedelta(days=1)))
+    history = tables.order_history(spark, root).where((F.col("updated_at") >= start) & (F.col("updated_at") < end))
+    store_silver(lifecycle.silver_events(tables.shop_orders(spark, root), history), path)
     return read_day_range(spark, path, from_day, to_day)
 
 

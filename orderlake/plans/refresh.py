@@ -14,14 +14,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.timecols import epoch_seconds, rounded_mean_days, wall_clock
+from orderlake.functions.timecols import wall_clock
 from orderlake.operators import lifecycle, reports
+from orderlake.operators.gold_state import GoldState
 from orderlake.operators.joins import join_null_safe
 from orderlake.plans import lifecycle as silver_jobs
 from orderlake.plans.sqlparts import SILVER_CTE, SPANS_CTE, rounded_mean_sql
 from orderlake.session import new_work_dir
 from orderlake.sources import lake, tables
-from orderlake.sources.state import BucketedState, key_ranges
+from orderlake.sources.state import BucketedState
 
 SOURCE_TABLES = ("shop_orders", "order_history")
 
@@ -50,9 +51,9 @@ def bronze_snapshot_tables(sources: dict[str, Callable[[], DataFrame]], bronze_r
     return spark.createDataFrame(copied, "table_name STRING, n_rows BIGINT")
 
 
-def bronze_snapshot(spark: SparkSession, root: str) -> DataFrame:
+def bronze_snapshot(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Copy both source tables into a bronze layer (a rerun replaces the copies) and report rows copied."""
-    bronze = new_work_dir(spark, "lake") + "/bronze"
+    bronze = (lake_root or new_work_dir(spark, "lake")) + "/bronze"
     sources = {name: (lambda n=name: tables.read_table(spark, root, n)) for name in SOURCE_TABLES}
     return bronze_snapshot_tables(sources, bronze, spark)
 
@@ -91,9 +92,9 @@ def refresh(spark: SparkSession, sources: dict[str, Callable[[], DataFrame]], la
     return join_null_safe(avg, cnt, ["branch"])
 
 
-def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+def full_refresh(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild every layer of a lake folder from the source tables and return the stored gold values."""
-    lake_root = new_work_dir(spark, "lake")
+    lake_root = lake_root or new_work_dir(spark, "lake")
     sources = {name: (lambda n=name: tables.read_table(spark, root, n)) for name in SOURCE_TABLES}
     return refresh(spark, sources, lake_root)
 
@@ -124,13 +125,15 @@ def append_increment(spark: SparkSession, history: DataFrame, bronze_history: st
     return added.select("history_id", "order_id", "status", "updated_at")
 
 
-def bronze_history_increment(spark: SparkSession, root: str, last_history_id: int = 0) -> DataFrame:
-    """Append the history rows above ``last_history_id`` to a fresh bronze table and return them."""
-    folder = new_work_dir(spark, "lake")
-    history = tables.order_history(spark, root)
-    added = append_increment(spark, history, f"{folder}/bronze/order_history", f"{folder}/marks/order_history",
-                             last_history_id)
-    return added
+def bronze_history_increment(spark: SparkSession, root: str, last_history_id: int = 0,
+                             lake_root: str | None = None) -> DataFrame:
+    """Append the history rows that a lake lacks to its log of status events, and return them.
+
+    A new lake takes the rows above ``last_history_id``; later runs go on after the highest key that it has.
+    """
+    folder = lake_root or new_work_dir(spark, "lake")
+    return append_increment(spark, tables.order_history(spark, root), f"{folder}/bronze/order_history_log",
+                            f"{folder}/marks/order_history", last_history_id)
 
 
 BRONZE_HISTORY_INCREMENT_SQL = "SELECT history_id, order_id, status, updated_at FROM order_history WHERE history_id > 0"
@@ -166,7 +169,8 @@ def merge_silver(spark: SparkSession, silver_path: str, staging: str, orders: Da
     batch's keys come from the index buckets of those keys (and the index is
     updated as ``version``); without one, silver's key column is scanned.
     """
-    new_rows = distinct_silver(orders, batch).persist()
+    near = orders.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+    new_rows = distinct_silver(near, batch).persist()
     stored = silver_jobs.read_silver(spark, silver_path)
     ids = batch.select("history_id").distinct()
     if index is not None:
@@ -213,119 +217,15 @@ SELECT order_id, order_time, branch, history_id, status, updated_at, updated_day
 
 # gold_incremental_update ---------------------------------------------------------------------------
 
-AGG_SCHEMA = "order_id BIGINT, m BIGINT, n BIGINT, s DECIMAL(38,0)"
-TOTALS_SCHEMA = "branch STRING, n_spans BIGINT, total_seconds DECIMAL(38,0)"
-
-
-def order_event_totals(events: DataFrame) -> DataFrame:
-    """Per order: opening events m, delivery events n and the sum s of delivery seconds."""
-    ev = events.where(F.col("order_id").isNotNull() & F.col("status").isin("new", "delivered"))
-    return ev.groupBy("order_id").agg(
-        F.count_if(F.col("status") == "new").alias("m"),
-        F.count_if(F.col("status") == "delivered").alias("n"),
-        F.sum(F.when(F.col("status") == "delivered", epoch_seconds("updated_at")))
-        .cast("decimal(38,0)").alias("s"))
-
+def gold_incremental_update(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Gold from events up to the median key, then the rest as an increment, applied twice.
 
-def order_rows(orders: DataFrame) -> DataFrame:
-    """Per (order, branch, start second): c rows, with k rows per order in all."""
-    rows = (orders.where(F.col("order_id").isNotNull())
-            .groupBy("order_id", "branch", epoch_seconds("order_time").alias("start_s"))
-            .agg(F.count(F.lit(1)).alias("c")))
-    k = rows.groupBy("order_id").agg(F.sum("c").alias("k"))
-    return rows.join(k, "order_id")
-
-
-def branch_contribution(aggs: DataFrame, rows: DataFrame, sign: int = 1) -> DataFrame:
-    """Spans and seconds that orders with the given event totals add to each branch."""
-    j = rows.join(aggs, "order_id")
-    w = F.col("m") * F.col("c") * F.col("k")
-    return j.groupBy("branch").agg(
-        (F.sum(w * F.col("n")) * sign).cast("bigint").alias("n_spans"),
-        (F.sum(w.cast("decimal(38,0)") * (F.coalesce("s", F.lit(0)) - F.col("n") * F.col("start_s"))) * sign)
-        .cast("decimal(38,0)").alias("total_seconds"))
-
-
-class GoldState:
-    """Stored running totals behind the gold reports, updated one increment at a time.
-
-    Per-order event totals live in a ``BucketedState`` keyed by order range, so
-    an increment reads and rewrites only the buckets of the orders it touches,
-    and reads only those orders' rows from the orders table.
+    In a lake that has the increments already, nothing changes.
     """
-
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, width: int = 100_000):
-        self.spark, self.folder, self.orders, self.width = spark, folder, orders, width
-        self.state = BucketedState(spark, f"{folder}/orders", "order_id", AGG_SCHEMA, width)
-        self.version = 0
-
-    def _path(self, name: str, version: int) -> str:
-        return f"{self.folder}/{name}/v{version:05d}"
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name, self.version))
-
-    def _rows_of(self, aggs: DataFrame) -> DataFrame:
-        buckets = {r[0] for r in aggs.select(self.state.bucket()).distinct().collect()}
-        near = self.orders.where(key_ranges("order_id", buckets, self.width))
-        return order_rows(near.join(aggs.select("order_id"), "order_id", "left_semi"))
-
-    def applied(self) -> set[str]:
-        path = self._path("batches", self.version)
-        if not lake.path_exists(self.spark, path):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(path).collect()}
-
-    def build(self, events: DataFrame, batch_key: str) -> None:
-        """Initial totals from a first set of events."""
-        aggs = order_event_totals(events).persist()
-        self.state.write(aggs, 1, None)
-        aggs.unpersist()
-        stored = self.state.read(1)
-        self._write(branch_contribution(stored, self._rows_of(stored)), {batch_key})
-
-    def apply(self, events: DataFrame, batch_key: str) -> None:
-        """Add an increment of events; an increment applied before changes nothing."""
-        done = self.applied()
-        if batch_key in done:
-            return
-        # the increment's per-order totals feed several small lookups; compute them once
-        delta = order_event_totals(events).persist()
-        before = self.state.read_keys(delta.select("order_id"), self.version)
-        after = (before.unionByName(delta).groupBy("order_id")
-                 .agg(F.sum("m").alias("m"), F.sum("n").alias("n"), F.sum("s").alias("s")))
-        self.state.write(after, self.version + 1, self.version)
-        stored = self.state.read_keys(delta.select("order_id"), self.version + 1)
-        rows = self._rows_of(stored)
-        change = branch_contribution(stored, rows).unionByName(branch_contribution(before, rows, -1))
-        totals = self._read("totals", TOTALS_SCHEMA).unionByName(change).groupBy("branch").agg(
-            F.sum("n_spans").cast("bigint").alias("n_spans"),
-            F.sum("total_seconds").cast("decimal(38,0)").alias("total_seconds"))
-        self._write(totals, done | {batch_key})
-        delta.unpersist()
-
-    def _write(self, totals: DataFrame, batches: set[str]) -> None:
-        nxt = self.version + 1
-        lake.parquet_overwrite(totals.where(F.col("n_spans") > 0).coalesce(1), self._path("totals", nxt))
-        self.spark.createDataFrame([(b,) for b in sorted(batches)], "batch STRING") \
-            .coalesce(1).write.mode("overwrite").parquet(self._path("batches", nxt))
-        self.version = nxt
-        stored = self._read("totals", TOTALS_SCHEMA)
-        lake.parquet_overwrite(reports.gold_average(stored).coalesce(1), f"{self.folder}/gold/deliveries_avg")
-        lake.parquet_overwrite(reports.gold_count(stored).coalesce(1), f"{self.folder}/gold/deliveries_count")
-
-    def report(self) -> DataFrame:
-        totals = self._read("totals", TOTALS_SCHEMA)
-        return totals.select("branch", F.col("n_spans").alias("deliveries_count"),
-                             rounded_mean_days("total_seconds", "n_spans").alias("avg_delivery_time"))
-
-
-def gold_incremental_update(spark: SparkSession, root: str) -> DataFrame:
-    """Gold from events up to the median key, then the rest as an increment, applied twice."""
     history = tables.order_history(spark, root)
     mid = history.agg(F.percentile_approx("history_id", 0.5, 10000)).first()[0]
-    state = GoldState(spark, new_work_dir(spark, "gold-state"), tables.shop_orders(spark, root))
-    state.build(history.where(F.col("history_id") <= mid), f"..{mid}")
+    state = GoldState(spark, f"{lake_root or new_work_dir(spark, 'lake')}/gold-state", tables.shop_orders(spark, root))
+    state.apply(history.where(F.col("history_id") <= mid), f"..{mid}")
     increment = history.where(F.col("history_id") > mid)
     state.apply(increment, f"{mid}..")
     state.apply(increment, f"{mid}..")

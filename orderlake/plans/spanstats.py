@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.timecols import rounded_mean_days, seconds_to_days
+from orderlake.functions.timecols import epoch_seconds, rounded_mean_days, seconds_to_days
 from orderlake.operators import lifecycle
 from orderlake.operators.joins import join_null_safe
 from orderlake.operators.quantiles import exact_quantiles, nearest_rank_quantiles
 from orderlake.plans.sqlparts import SILVER_CTE, SPANS_CTE, rounded_mean_sql
+from orderlake.session import new_work_dir
 from orderlake.sources import tables
 
 
@@ -82,21 +83,27 @@ SELECT branch, count(*) AS n_spans, count_if(secs > 15 * 86400) AS n_late,
 def delivery_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
     """Spans with negative days or days above their branch mean plus ``k`` standard deviations.
 
-    Branch statistics come from the weighted spans (population deviation); the
-    listed rows come from the span pairs, one row per span.
+    Distinct spans with their weights give the branch statistics (population deviation) and tell which
+    spans stand out. Only those are joined back to their events, one row per span.
     """
-    ws = branch_spans(spark, root).withColumn("d", seconds_to_days("seconds"))
-    stats = ws.groupBy("branch").agg(
+    orders, history = tables.shop_orders(spark, root), tables.order_history(spark, root)
+    shapes = branch_spans(spark, root).withColumn("d", seconds_to_days("seconds"))
+    stats = shapes.groupBy("branch").agg(
         (F.sum(F.col("weight") * F.col("d")) / F.sum("weight")).alias("mean"),
         (F.sum(F.col("weight") * F.col("d") * F.col("d")) / F.sum("weight")).alias("sq"))
-    stats = stats.select("branch", (F.col("mean") + k * F.sqrt(F.greatest(
-        F.col("sq") - F.col("mean") * F.col("mean"), F.lit(0.0)))).alias("limit"))
-    silver = lifecycle.silver_events(tables.shop_orders(spark, root), tables.order_history(spark, root))
-    spans = lifecycle.delivery_spans(silver)
-    flagged = join_null_safe(spans, stats, ["branch"])
-    reason = F.when(F.col("delivery_time") < 0, "negative").when(F.col("delivery_time") > F.col("limit"), "slow")
-    return (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("order_id", "history_id", "branch", "delivery_time", "reason"))
+    # stored, so that its size is known and a small table is sent to the spans instead of the reverse
+    path = new_work_dir(spark, "branch-limits")
+    stats.select("branch", (F.col("mean") + k * F.sqrt(F.greatest(
+        F.col("sq") - F.col("mean") * F.col("mean"), F.lit(0.0)))).alias("limit")).coalesce(1).write.parquet(path)
+    reason = F.when(F.col("d") < 0, "negative").when(F.col("d") > F.col("limit"), "slow")
+    far = join_null_safe(shapes, spark.read.schema("branch string, limit double").parquet(path), ["branch"]).withColumn(
+        "reason", reason).where(F.col("reason").isNotNull()).select("order_id", "branch", "start_s", "end_s", "d", "reason")
+    silver = lifecycle.silver_events(orders, history)
+    starts = lifecycle.select_status(silver, "new").select(
+        "order_id", "branch", epoch_seconds("order_time").alias("start_s"), "history_id")
+    ends = lifecycle.select_status(silver, "delivered").select("order_id", epoch_seconds("updated_at").alias("end_s"))
+    return join_null_safe(far, starts, ["order_id", "branch", "start_s"]).join(ends, ["order_id", "end_s"]).select(
+        "order_id", "history_id", "branch", F.col("d").alias("delivery_time"), "reason")
 
 
 DELIVERY_OUTLIERS_SQL = f"""WITH {SPANS_CTE},

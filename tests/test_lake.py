@@ -103,7 +103,7 @@ def test_silver_merge_replaces_by_key(spark, small, scratch):
 def test_gold_increments_match_one_pass(spark, small, scratch):
     history = tables.order_history(spark, small)
     state = refresh.GoldState(spark, scratch, tables.shop_orders(spark, small))
-    state.build(history.where("history_id <= 1000"), "a")
+    state.apply(history.where("history_id <= 1000"), "a")
     state.apply(history.where("history_id > 1000 AND history_id <= 3000"), "b")
     state.apply(history.where("history_id > 3000"), "c")
     state.apply(history.where("history_id > 3000"), "c")
@@ -139,7 +139,7 @@ def test_bronze_rerun_replaces_copies(spark, small, scratch):
 def test_gold_increments_with_many_buckets(spark, small, scratch):
     history = tables.order_history(spark, small)
     state = refresh.GoldState(spark, scratch, tables.shop_orders(spark, small), width=37)
-    state.build(history.where("history_id <= 2000"), "a")
+    state.apply(history.where("history_id <= 2000"), "a")
     state.apply(history.where("history_id > 2000"), "b")
     state.apply(history.where("history_id > 2000"), "b")
     want = rows(lifecycle.span_totals(tables.shop_orders(spark, small), history))
