@@ -1,10 +1,10 @@
 """Removal of passages of several lines that stand elsewhere in a corpus too.
 
-A text is cut into chunks of lines where a rolling hash over the hashes of its latest lines has a given
-form. The places depend on the lines around them alone, so a passage is cut alike wherever it stands,
-however many lines come before it. Chunks of several lines are counted over the whole corpus by hash,
-those that repeat are compared as text, and all but the first occurrence (by document key, then place)
-are removed. Single lines stay, as do chunks without two lines of text.
+Every line with text forms a window with the next one. Windows are counted over the whole corpus by hash,
+those that repeat are compared as text, and all but the first occurrence (by document key, then place) are
+removed. The windows of a passage overlap, so together they cover it from its first line to its last,
+wherever it stands and however short it is. Single lines stay, and every line that goes still stands at an
+earlier place.
 
 All work is done by DataFrame expressions. Null and empty texts and rows without a key stay as they are.
 Repeated rows with one key count as one document. An empty table gives an empty result.
@@ -17,36 +17,19 @@ from pyspark.sql import functions as F
 
 from orderlake.session import new_work_dir
 
-#: Lines that the rolling hash covers, and mean lines of a chunk (a power of two).
-WINDOW, MEAN_LINES = 2, 4
 
+def line_windows(text: Column) -> Column:
+    """(first, last, passage) for each two neighbouring lines with text; blank lines between them belong to it."""
+    def pairs(lines: Column, written: Column) -> Column:
+        def window(first: Column, last: Column) -> Column:
+            return F.struct(first.alias("first"), last.alias("last"),
+                            F.array_join(F.slice(lines, first + 1, last - first + 1), "\n").alias("passage"))
 
-def rolling(hashes: Column, at: Column, window: int) -> Column:
-    """Cyclic polynomial hash of the ``window`` line hashes up to ``at``."""
-    value = F.element_at(hashes, at + 1)
-    for back in range(1, window):
-        older = F.coalesce(F.get(hashes, at - back), F.lit(0).cast("long"))
-        value = value.bitwiseXOR(F.shiftleft(older, back).bitwiseOR(F.shiftrightunsigned(older, 64 - back)))
-    return value
+        return F.transform(F.slice(written, 2, F.size(written)), lambda last, k: window(F.get(written, k), last))
 
-
-def line_chunks(text: Column, window: int = WINDOW, mean_lines: int = MEAN_LINES) -> Column:
-    """The chunks of a text in order; joined by line feeds they give the text again."""
-    def cut(lines: Column) -> Column:
-        count = F.size(lines)
-
-        def ends(hashes: Column) -> Column:
-            return F.filter(F.sequence(F.lit(0), count - 1), lambda i: (i == count - 1) | (
-                rolling(hashes, i, window).bitwiseAND(F.lit(mean_lines - 1)) == 0))
-
-        def between(last: Column) -> Column:
-            return F.transform(last, lambda end, k: F.array_join(F.slice(
-                lines, F.coalesce(F.get(last, k - 1), F.lit(-1)) + 2, end - F.coalesce(F.get(last, k - 1), F.lit(-1))), "\n"))
-
-        return once(ends(F.transform(lines, lambda line: F.xxhash64(line))), between) if window == 1 else once(
-            F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: once(ends(hashes), between))
-
-    return once(F.split(text, "\n", -1), cut)
+    return once(F.split(text, "\n", -1), lambda lines: once(
+        F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.btrim(F.get(lines, i), F.lit(" \t\r")) != ""),
+        lambda written: pairs(lines, written)))
 
 
 def once(value: Column, use) -> Column:
@@ -55,27 +38,43 @@ def once(value: Column, use) -> Column:
 
 
 def repeated_places(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, places): the chunks of each document that stand in the corpus before."""
-    chunks = docs.where(F.col(doc_id).isNotNull() & F.col(text).contains("\n")).select(
-        F.col(doc_id).alias("doc_id"), F.posexplode(line_chunks(F.col(text))).alias("place", "chunk")).where(
-        F.btrim("chunk", F.lit(" \t\r\n")).contains("\n")).withColumn("hash", F.xxhash64("chunk"))
-    often = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    suspects = chunks.join(often, "hash")
+    """(doc_id, places): first and last line of the windows of each document that stand in the corpus before."""
+    windows = docs.where(F.col(doc_id).isNotNull() & F.col(text).contains("\n")).select(
+        F.col(doc_id).alias("doc_id"), F.inline(line_windows(F.col(text)))).withColumn("hash", F.xxhash64("passage"))
+    often = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    suspects = windows.join(often, "hash")
     # equal text, not equal hashes, makes a repetition
-    first = suspects.groupBy("hash", "chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    later = suspects.join(first.where("n > 1").select("hash", "chunk", "first"), ["hash", "chunk"]).where(
-        F.struct("doc_id", "place") != F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    start = suspects.groupBy("hash", "passage").agg(
+        F.min(F.struct("doc_id", "first", "last")).alias("start"), F.count("*").alias("n"))
+    # a line that repeats at once is no passage that overlaps its own first occurrence
+    later = suspects.join(start.where("n > 1").select("hash", "passage", "start"), ["hash", "passage"]).where(
+        (F.col("doc_id") != F.col("start.doc_id")) | (F.col("first") > F.col("start.last")))
+    return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("places"))
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """(text, n_removed): the text without the lines of all places, and their number."""
+    def rest(lines: Column, ordered: Column) -> Column:
+        def between(place: Column, k: Column) -> Column:
+            after = F.coalesce(F.get(ordered, k - 1)["last"], F.lit(-1)) + 1
+            return F.slice(lines, after + 1, F.greatest(place["first"] - after, F.lit(0)))
+
+        return once(F.flatten(F.transform(ordered, between)), lambda kept: F.struct(
+            F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("n_removed")))
+
+    return once(F.split(text, "\n", -1), lambda lines: once(
+        F.array_append(F.array_sort(places), F.struct(F.size(lines).alias("first"), F.size(lines).alias("last"))),
+        lambda ordered: rest(lines, ordered)))
 
 
 def without_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with repeated chunks taken out of ``text`` and their number in ``n_removed``."""
+    """The documents with repeated passages taken out of ``text`` and the number of their lines in ``n_removed``."""
     spark = docs.sparkSession
-    folder = f"{new_work_dir(spark, 'line-chunks')}/places"
+    folder = f"{new_work_dir(spark, 'line-windows')}/places"
     repeated_places(docs, doc_id, text).write.parquet(folder)
     places = spark.read.parquet(folder).select(F.col("doc_id").alias("_key"), F.col("places").alias("_places"))
-    joined = docs.join(places, docs[doc_id] == F.col("_key"), "left")
-    rest = once(line_chunks(F.col(text)), lambda chunks: F.array_join(
-        F.filter(chunks, lambda chunk, k: ~F.array_contains("_places", k)), "\n"))
-    kept = [F.when(F.col("_places").isNull(), docs[c]).otherwise(rest).alias(c) if c == text else docs[c] for c in docs.columns]
-    return joined.select(*kept, F.coalesce(F.size("_places"), F.lit(0)).alias("n_removed"))
+    joined = docs.join(places, docs[doc_id] == F.col("_key"), "left").withColumn(
+        "_rest", F.when(F.col("_places").isNotNull(), without_lines(docs[text], F.col("_places"))))
+    kept = [F.when(F.col("_rest").isNull(), docs[c]).otherwise(F.col("_rest.text")).alias(c) if c == text else docs[c]
+            for c in docs.columns]
+    return joined.select(*kept, F.coalesce("_rest.n_removed", F.lit(0)).alias("n_removed"))

@@ -131,6 +131,26 @@ def test_repeated_passages_go_wherever_they_stand(spark):
     assert line_chunks.without_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_short_passages_go_whole(spark):
+    chance = random.Random(5)
+    line = lambda: " ".join("".join(chance.choices("abcdefgh", k=5)) for _ in range(8))
+    texts, wanted = [], []
+    for k in range(70):
+        passage = [line() for _ in range(2 + k % 7)]
+        if k % 3 == 0:
+            passage.insert(1, "")
+        for copy in range(2):
+            above, below = [line() for _ in range(chance.randint(0, 3))], [line() for _ in range(chance.randint(0, 3))]
+            texts.append("\n".join(above + passage + below))
+            wanted.append(("\n".join(above + below), len(passage)) if copy else (texts[-1], 0))
+    again, alone = "\n".join(["so"] * 3), f"{line()}\n{texts[0].split(chr(10))[0]}\n{line()}"
+    texts += [again, alone, "la\nli\nla\nli"]
+    wanted += [(again, 0), (alone, 0), ("la\nli", 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(6)
+    rows = sorted(line_chunks.without_repeated_chunks(docs).collect())
+    assert [(r["text"], r["n_removed"]) for r in rows] == wanted
+
+
 def test_likeness_follows_the_jaccard_similarity(spark):
     words = [f"w{k}" for k in range(900)]
     rows = [(k, " ".join(words[:600]), " ".join(words[k:600 + k])) for k in (0, 30, 100, 300, 600)] + [(-1, None, ""), (-2, "a", None)]
