@@ -3,7 +3,7 @@
 Every vector is rotated pseudo-randomly, by sign flips and fast Hadamard transforms, and hashed to the
 nearest axis. Two such hashes name a bucket of a table. A vector also enters the buckets of its next
 nearest axes (multiprobe), so a few tables find all close pairs. Pairs that meet are verified by their
-cosine in double precision, and each is counted in the first bucket that both share.
+cosine in double precision, and each is counted in the smallest bucket that both share.
 
 Copies are compared once. Large buckets are cut into blocks, and blocks meet in pairs in tasks of their
 own, so no bucket has to fit one task. Vectors that are null, empty or zero, that hold null or non-finite
@@ -132,10 +132,11 @@ def compare_run(batch: pa.RecordBatch, least_cosine: float, tables: int, probes:
         label = join_pairs(label, a, b)
         for part in range(0, len(a), 100_000):
             x, y = a[part:part + 100_000], b[part:part + 100_000]
-            # the first table with a common bucket counts the pair, in its first common bucket
-            same = codes[x][:, :, :, None] == codes[y][:, :, None, :]
-            first = same.reshape(len(x), -1).argmax(axis=1)
-            here = (first // probes ** 2 == table) & (codes[x].reshape(len(x), -1)[np.arange(len(x)), first // probes] == code)
+            # the first table with a common bucket counts the pair, in the smallest: rows may come in any order
+            same = (codes[x][:, :, :, None] == codes[y][:, :, None, :]).any(axis=3)
+            first = same.any(axis=2).argmax(axis=1)
+            smallest = np.where(same[:, table], codes[x, table], np.iinfo(np.int64).max).min(axis=1)
+            here = (first == table) & (smallest == code)
             np.add.at(links, x[here], copies[y[here]])
             np.add.at(links, y[here], copies[x[here]])
     return links, label

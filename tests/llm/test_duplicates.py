@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -112,6 +114,21 @@ def test_embedding_groups(spark, block):
     assert embedding_links.embedding_groups(vectors.limit(0)).count() == 0
 
 
+def test_links_count_once_in_whatever_order_rows_arrive():
+    codes = {1: [7, 8, 3, 4], 2: [8, 7, 4, 3]}
+    vector = np.ones(4, "<f4").tobytes()
+    for orders in itertools.product(([1, 2], [2, 1]), repeat=4):
+        links = {1: 0, 2: 0}
+        for (table, code), nodes in zip([(0, 7), (0, 8), (1, 3), (1, 4)], orders):
+            batch = pa.RecordBatch.from_pylist([{
+                "node": n, "table": table, "code": code, "vector": vector, "codes": codes[n], "copies": 1,
+                "own": 0, "low": 0, "high": 0} for n in nodes])
+            found, _ = embedding_links.compare_run(batch, 0.98, tables=2, probes=2, kind="<f4")
+            for n, count in zip(nodes, found.tolist()):
+                links[n] += count
+        assert links == {1: 1, 2: 1}
+
+
 def test_repeated_passages_go_wherever_they_stand(spark):
     chance = random.Random(4)
     line = lambda: " ".join("".join(chance.choices("abcdefgh", k=5)) for _ in range(8))
