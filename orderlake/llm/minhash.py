@@ -84,15 +84,20 @@ def compare_texts(rows: DataFrame, keep: list[str], text: str, others: list[str]
 
     def run(batches):
         family = MinHash(permutations, words)
-        last: tuple[str, np.ndarray] = ("", family.hashes(""))
+        # the last text of a row is often the first of the next one
+        last: tuple[str, np.ndarray, np.ndarray | None] = ("", family.hashes(""), None)
         for batch in batches:
             columns = []
             for own, *compared in zip(*(batch.column(c).to_pylist() for c in (text, *others)), strict=True):
-                hashes = last[1] if own == last[0] else family.hashes(own)
-                out, low = [], None
+                hashes, low = last[1:] if own == last[0] else (family.hashes(own), None)
+                out = []
                 for other in compared:
-                    last = (other, family.hashes(other))
-                    low, other_low = family.pair(hashes, last[1])
+                    theirs = family.hashes(other)
+                    if low is None:
+                        low, other_low = family.pair(hashes, theirs)
+                    else:
+                        other_low = family.smallest(theirs)
+                    last = (other, theirs, other_low)
                     out.append(fingerprint(other_low))
                 mine = fingerprint(low if low is not None else family.smallest(hashes))
                 columns.append([mine.hex(), *(v for o in out for v in (o.hex(), likeness(mine, o)))])
