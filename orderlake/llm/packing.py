@@ -2,9 +2,9 @@
 
 Only the histogram of piece lengths decides how sequences are filled, and it has at most as many entries
 as a sequence has tokens. A configuration (a multiset of lengths that fits one sequence) is a column of a
-covering linear program. Multiplicative weights price the lengths, a knapsack dynamic program finds the
-best configurations at those prices, their fractional shares are rounded down to whole sequences, and the
-few pieces that remain are placed by best fit. Spark then deals every piece its place by its rank among
+covering linear program. Simplex steps price the lengths, a knapsack dynamic program finds the best
+configurations at those prices, their fractional shares are rounded down to whole sequences, and the few
+pieces that remain are placed by best fit. Spark then deals every piece its place by its rank among
 the pieces of its length.
 
 Null texts are taken as empty. Every document, also an empty one, gets at least its end token. An empty
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,8 @@ from orderlake.llm.token_files import split_rows
 from orderlake.session import new_work_dir
 
 CAPACITY = 2048
+#: Lengths that the covering program takes at most.
+PROGRAM_LENGTHS = 400
 PIECE_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
                 "task string, task_rank bigint")
 
@@ -88,6 +91,15 @@ def knapsack(weights: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[n
     return best, last
 
 
+def filled(length: int, last: np.ndarray, capacity: int) -> tuple[dict[int, int], int]:
+    """The best configuration with a piece of ``length``, by a knapsack's last lengths, and the room it leaves."""
+    config, room = {length: 1}, capacity - length
+    while last[room]:
+        config[int(last[room])] = config.get(int(last[room]), 0) + 1
+        room -= int(last[room])
+    return config, room
+
+
 @dataclass
 class Plan:
     """Places of pieces by length and rank: runs of equal configurations.
@@ -112,22 +124,66 @@ class Plan:
                 self.offset[row] + within % self.copies[row] * length)
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, share: float = 0.5,
-                   eta: float = 0.5, rounds: int = 120) -> Plan:
-    """Fill sequences for a histogram {length: number of pieces}.
+def covering_shares(lengths: np.ndarray, need: np.ndarray, capacity: int,
+                    gap: float = 2e-4) -> list[tuple[dict[int, int], float]]:
+    """Fractional numbers of configurations that hold all pieces in as few sequences as possible.
+
+    Simplex steps over all configurations: the knapsack at the current prices tells which of them to take
+    in, and how far the solution can be from the best one at most. Steps end within ``gap`` of it, or of
+    one sequence.
+    """
+    m, place = len(lengths), {int(k): i for i, k in enumerate(lengths)}
+    configs: list[dict[int, int] | None] = [{int(k): int(capacity // k)} for k in lengths]
+    inverse = np.diag(1 / (capacity // lengths))
+    shares, price = inverse @ need, inverse.sum(axis=0)
+
+    def enter(config: dict[int, int] | None, rows: list[int], counts: list[float], saving: float) -> None:
+        nonlocal price
+        change = inverse[:, rows] @ np.array(counts, float)
+        up = np.flatnonzero(change > 1e-9)
+        if not len(up):
+            return
+        ratio = shares[up] / change[up]
+        out = int(up[ratio.argmin()])
+        step, row = max(0.0, float(ratio.min())), inverse[out] / change[out]
+        price = price - saving * row
+        change[out] -= 1
+        touched, filled = np.flatnonzero(change), np.flatnonzero(row)
+        inverse[np.ix_(touched, filled)] -= np.outer(change[touched], row[filled])
+        inverse[out] = row
+        shares[touched] -= step * change[touched]
+        shares[out], configs[out] = step, config
+
+    for _ in range(50 + 4 * m):
+        for i in np.flatnonzero(price < -1e-9).tolist():
+            if price[i] < -1e-9:
+                enter(None, [i], [-1.0], -float(price[i]))
+        worth = np.maximum(price, 0)
+        best, last = knapsack(worth, lengths, capacity)
+        total = sum(x for x, config in zip(shares.tolist(), configs) if config)
+        least = worth @ need / max(1.0, best[capacity])
+        if total - least <= max(0.5, gap * total):
+            break
+        value = worth + best[capacity - lengths]
+        for i in np.argsort(-value, kind="stable")[:int((value > 1 + 1e-9).sum())].tolist():
+            config, _ = filled(int(lengths[i]), last, capacity)
+            rows, counts = [place[k] for k in config], list(config.values())
+            saving = float(price[rows] @ counts) - 1
+            if saving > 1e-9:
+                enter(config, rows, counts, saving)
+    return [(config, x) for config, x in zip(configs, shares.tolist()) if config]
+
+
+def full_sequences(need: np.ndarray, capacity: int, share: float = 0.5, eta: float = 0.5,
+                   rounds: int = 120) -> list[tuple[dict[int, int], int]]:
+    """Take pieces out of ``need`` that fill sequences (nearly) to the last token.
 
     In each round the current prices yield, for every length still in need, the best configuration that
     holds it. It takes ``share`` of what the scarcest of its lengths allows, rounded down; lengths that
-    were served much become cheaper. What is left when rounding yields nothing more goes to best fit.
+    were served much become cheaper.
     """
-    lengths = np.array(sorted(k for k, n in histogram.items() if n), np.int64)
-    need = np.zeros(capacity + 1, np.int64)
-    need[lengths] = [histogram[int(k)] for k in lengths]
     asked, price = np.maximum(need, 1).astype(float), np.arange(capacity + 1) / capacity
     used: list[tuple[dict[int, int], int]] = []
-    if need[capacity]:
-        used.append(({capacity: 1}, int(need[capacity])))
-        need[capacity] = 0
     for _ in range(rounds):
         left = np.flatnonzero(need)
         if not len(left):
@@ -135,10 +191,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, share: f
         before = need.copy()
         _, last = knapsack(price[left], left, capacity)
         for length in left[::-1].tolist():
-            config, room = {length: 1}, capacity - length
-            while last[room]:
-                config[int(last[room])] = config.get(int(last[room]), 0) + 1
-                room -= int(last[room])
+            config, room = filled(length, last, capacity)
             times = int(min(need[k] / n for k, n in config.items()) * share)
             if times and room <= capacity // 256:
                 used.append((config, times))
@@ -148,12 +201,43 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, share: f
         if not served.any():
             break
         price *= np.exp(-eta * served / asked)
-    used += best_fit(need, capacity)
-    return as_plan(used)
+    return used
+
+
+def program_sequences(need: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Take pieces out of ``need`` by the covering program, its shares rounded down."""
+    lengths, used = np.flatnonzero(need), []
+    for config, share in covering_shares(lengths, need[lengths].astype(float), capacity):
+        times = min(int(share + 1e-6), *(int(need[k]) // n for k, n in config.items()))
+        if times > 0:
+            used.append((config, times))
+            for k, n in config.items():
+                need[k] -= n * times
+    return used
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> Plan:
+    """Fill sequences for a histogram {length: number of pieces}.
+
+    Up to ``PROGRAM_LENGTHS`` lengths are planned by the covering program, which leaves about one sequence
+    per length to best fit. Its steps would take minutes for more lengths; there, sequences without waste
+    are taken first and best fit places all that is left.
+    """
+    need = np.zeros(capacity + 1, np.int64)
+    for length, n in histogram.items():
+        need[length] = n
+    used: list[tuple[dict[int, int], int]] = []
+    if need[capacity]:
+        used.append(({capacity: 1}, int(need[capacity])))
+        need[capacity] = 0
+    if need.any():
+        few = np.count_nonzero(need) <= PROGRAM_LENGTHS
+        used += program_sequences(need, capacity) if few else full_sequences(need, capacity)
+    return as_plan(used + best_fit(need, capacity))
 
 
 def best_fit(need: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
-    """Place pieces one by one, longest first, where the least room is left over."""
+    """Place pieces one by one, longest first, where the least room is left over; equal configurations come once."""
     rooms: list[list[dict[int, int]]] = [[] for _ in range(capacity + 1)]
     open_rooms = np.zeros(capacity + 1, bool)
     for length in np.flatnonzero(need)[::-1].tolist():
@@ -165,7 +249,8 @@ def best_fit(need: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]
             config[length] = config.get(length, 0) + 1
             rooms[room - length].append(config)
             open_rooms[room - length] = room > length
-    return [(config, 1) for group in rooms for config in group]
+    equal = Counter(tuple(config.items()) for group in rooms for config in group)
+    return [(dict(config), times) for config, times in equal.items()]
 
 
 def as_plan(used: list[tuple[dict[int, int], int]]) -> Plan:

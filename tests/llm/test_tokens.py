@@ -108,6 +108,12 @@ def test_plans_of_small_histograms(histogram):
     assert taken.max(initial=0) <= 1 and taken.sum() == sum(k * n for k, n in histogram.items())
 
 
+@pytest.mark.parametrize("times", [500, 500_000])
+def test_few_lengths_that_never_fill_a_sequence(times):
+    plan = packing.plan_sequences({1038: times, 549: times, 529: times, 469: 2 * times})
+    assert plan.sequences <= 1.5 * times + 4 and len(plan.length) < 40
+
+
 def test_large_histogram_packs_close_to_the_bound():
     chance = np.random.default_rng(5)
     lengths = np.minimum(2048, chance.lognormal(6, 1, 200_000).astype(int) + 1)
