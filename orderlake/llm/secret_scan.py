@@ -1,6 +1,6 @@
 """Credentials in texts, told from look-alikes by a random forest.
 
-Candidates are long words with digits. The forest judges each by its length, the changes between kinds of
+Candidates are long words with digits, and whatever is assigned to or follows a credential name. The forest judges each by its length, the changes between kinds of
 characters, the part of it that consists of usual words of the corpus, signs of paths and addresses, and
 the words beside it. It learns from labelled findings, so a team can feed its reviews back. Without
 reviews, ``obvious_findings`` labels the clear cases: issuer formats and assignments to credential names
@@ -29,29 +29,44 @@ DICTIONARY_WORDS, TRAINING_FINDINGS = 1000, 20_000
 NAMES = r"(?i)(passw(or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credential|bearer|private[_-]?key)"
 #: Well-known shapes: cloud access keys, code host and chat tokens, payment keys, signed web tokens.
 ISSUED = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,}|AIza[0-9A-Za-z_-]{35}|eyJ[0-9A-Za-z_-]+\.eyJ[0-9A-Za-z_-]+\.[0-9A-Za-z_-]+)$"
+#: A credential name at the end of a word, with what may stand between it and its value.
+NAMED = NAMES + r"s?[\"'\])]*(\s*([=:]+>?|\s(is|was)))?$"
+#: The same in front of a value in one word.
+ASSIGNED = r"^(.*?" + NAMES.replace("(?i)", "(?i:") + r"s?)[\"'\])]*[=:]+>?)(?=[^=:>])"
 ADDRESS = r"(@|://|^www\.|^[~.]?/|^[A-Za-z]:\\|\.(com|org|net|html?|pdf|png|jpg)\b)"
 FEATURES = ["length", "changes", "digits", "capitals", "known", "path", "named_before", "assigned", "plain_after"]
 
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, place, secret, before, after): long words with digits, their number in the text and neighbours.
+    """(doc_id, place, secret, before, after): candidates, the number of their word in the text and its neighbours.
 
     A name assigned in the same word (``password=...``) counts as the word before.
     """
     def found(words: Column) -> Column:
-        marked = F.transform(words, lambda word, i: F.when(
-            (F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]"),
-            F.struct(i.alias("place"), word.alias("word"), F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1)).alias("before"),
-                     F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"))))
-        return F.filter(marked, lambda x: x.isNotNull())
+        def marked(word: Column, i: Column) -> Column:
+            before = F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1))
+            named = (before.rlike(NAMED) & ~word.rlike(r"^([=:]+>?|is|was|)$")) | word.rlike(ASSIGNED)
+            return F.when(named | long_with_digit(word), F.struct(
+                i.alias("place"), word.alias("word"), before.alias("before"),
+                F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"), named.alias("named")))
 
-    rows = docs.where(F.col(text).rlike("[0-9]")).select(
+        return F.filter(F.transform(words, marked), lambda x: x.isNotNull())
+
+    rows = docs.where(F.col(text).rlike("[0-9]") | F.col(text).rlike(NAMES)).select(
         F.col(doc_id).alias("doc_id"), F.inline(once(F.split(F.col(text), r"\s+"), found)))
-    assigned = F.regexp_extract("word", r"^([A-Za-z_-]+[=:]+)[\"']?[^=:/]{8,}$", 1)
-    bare = F.regexp_extract(F.expr("substring(word, length(name) + 1)"), r"[A-Za-z0-9_/~][A-Za-z0-9_+/.@:%~=-]*[A-Za-z0-9_=/-]", 0)
-    return rows.withColumn("name", assigned).select(
-        "doc_id", "place", bare.alias("secret"), F.trim(F.concat_ws(" ", "before", "name")).alias("before"), "after").where(
-        (F.length("secret") >= LEAST_LENGTH) & F.col("secret").rlike("[0-9]"))
+    assigned = F.when(F.col("word").rlike(ASSIGNED), F.regexp_extract("word", ASSIGNED, 1)).otherwise(
+        F.regexp_extract("word", r"^([A-Za-z_-]+[=:]+)[\"']?[^=:/]{8,}$", 1))
+    value = F.expr("substring(word, length(name) + 1)")
+    bare = F.when(F.col("named"), F.regexp_extract(value, r"^[\"'`(\[{<]*(.*?)[\"'`)\]}>.,;]*$", 1)).otherwise(
+        F.regexp_extract(value, r"[A-Za-z0-9_/~][A-Za-z0-9_+/.@:%~=-]*[A-Za-z0-9_=/-]", 0))
+    return rows.withColumn("name", assigned).withColumn("secret", bare).where(
+        (F.col("named") & (F.col("secret") != "")) | long_with_digit(F.col("secret"))).select(
+        "doc_id", "place", "secret", F.trim(F.concat_ws(" ", "before", "name")).alias("before"), "after")
+
+
+def long_with_digit(word: Column) -> Column:
+    """Whether a word is a candidate without a credential name."""
+    return (F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]")
 
 
 def usual_words(docs: DataFrame, text: str = "text", words: int = DICTIONARY_WORDS) -> list[str]:
@@ -115,12 +130,29 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str = "doc_
                          (chance >= 0.5).alias("is_secret"))
 
 
+def masked(text: Column, found: Column, mask: str) -> Column:
+    """The text with its secrets replaced: long ones with digits everywhere, others in their own word alone."""
+    def hide(word: Column, secret: Column) -> Column:
+        # the value comes last, after a name that may hold the same letters
+        after = F.position(F.reverse(secret), F.reverse(word)) - 1
+        start = F.length(word) - after - F.length(secret)
+        return F.when(after < 0, word).otherwise(F.concat(
+            F.substr(word, F.lit(1), start), F.lit(mask), F.substr(word, start + F.length(secret) + 1)))
+
+    gaps = F.regexp_extract_all(text, F.lit(r"(\s+)"), F.lit(1))
+    own = once(gaps, lambda between: F.array_join(F.transform(F.split(text, r"\s+"), lambda word, i: F.concat(
+        F.aggregate(F.filter(found, lambda f: f["place"] == i), word, lambda w, f: hide(w, f["secret"])),
+        F.coalesce(F.get(between, i), F.lit("")))), ""))
+    return F.aggregate(F.filter(found, lambda f: long_with_digit(f["secret"])), own,
+                       lambda t, f: F.replace(t, f["secret"], F.lit(mask)))
+
+
 def redacted(docs: DataFrame, labelled: DataFrame | None = None, mask: str = "[secret]",
              doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``mask``; all rows and columns stay."""
     found = scan(docs, labelled, doc_id, text).where("is_secret").groupBy(F.col("doc_id").alias("_key")).agg(
-        F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
+        F.array_sort(F.collect_set(F.struct("place", "secret")), lambda a, b: F.length(b["secret"]) - F.length(a["secret"])).alias("_secrets"))
     joined = docs.join(found, docs[doc_id] == F.col("_key"), "left")
-    clean = F.aggregate("_secrets", docs[text], lambda t, s: F.replace(t, s, F.lit(mask)))
+    clean = masked(docs[text], F.col("_secrets"), mask)
     return joined.select(*[F.when(F.col("_key").isNull(), docs[c]).otherwise(clean).alias(c) if c == text else docs[c]
                            for c in docs.columns])

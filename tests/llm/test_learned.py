@@ -85,6 +85,19 @@ def test_secrets_are_found_and_masked(leaky):
         k: t.replace(secrets[k], "[secret]") if k in secrets else t for k, t in before.items()}
 
 
+def test_short_and_plain_values_after_a_credential_name(spark, leaky):
+    # made-up credentials
+    texts = {1000: ("See  password=Tr0ub4dor now, not Tr0ub4dors.", "See  password=[secret] now, not Tr0ub4dors."),
+             1001: ("the password: correct-horse-battery\n\tis old", "the password: [secret]\n\tis old"),
+             1002: ('token = "t"; a tart', 'token = "[secret]"; a tart'),
+             1003: ("Author: Smith wrote", "Author: Smith wrote")}
+    docs = leaky[1].union(spark.createDataFrame([(k, t, "x") for k, (t, _) in texts.items()], leaky[1].schema))
+    found = {(r["doc_id"], r["secret"]) for r in secret_scan.candidates(docs).where("doc_id >= 1000").collect()}
+    assert found >= {(1000, "Tr0ub4dor"), (1001, "correct-horse-battery"), (1002, "t")} and 1003 not in dict(found)
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redacted(docs).where("doc_id >= 1000").collect()}
+    assert clean == {k: t for k, (_, t) in texts.items()}
+
+
 def test_scan_without_findings(leaky):
     _, docs = leaky
     for none in (docs.limit(0), docs.where("doc_id >= 900")):
