@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import embedding_links, line_chunks, packing, secret_scan, simhash, token_counts, token_files, toxicity, trie_bpe
+from orderlake.llm import block_search, embedding_links, line_chunks, packing, secret_scan, simhash, token_counts, token_files, toxicity, trie_bpe
 from orderlake.session import new_work_dir
 
 #: One in so many labelled documents is held out of training, to measure the model.
@@ -32,6 +32,12 @@ def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return embedding_links.embedding_groups(table(spark, root, "embeddings"))
 
 
+def best_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches by inner product of every fiftieth embedding among all others."""
+    rows = table(spark, root, "embeddings")
+    return block_search.top_scores(rows.where("vec_id % 50 = 0"), rows, k=5)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's labels are kept from training."""
     return F.crc32(doc_id.cast("string")) % FOLDS == 0
