@@ -168,6 +168,43 @@ def test_short_passages_go_whole(spark):
     assert [(r["text"], r["n_removed"]) for r in rows] == wanted
 
 
+def without_repeated_windows(texts: dict[int, str]) -> dict[int, str]:
+    """Brute force: take out the lines of all two-line windows that stand before, but none that another one refers to."""
+    lines, first, repeated = {k: t.split("\n") for k, t in texts.items()}, {}, set()
+    windows = [(k, i, tuple(lines[k][i:i + 2])) for k in sorted(lines) for i in range(len(lines[k]) - 1)]
+    gone = set()
+    for k, i, window in windows:
+        a, b = first.setdefault(window, (k, i))
+        if (a, b) != (k, i):
+            repeated.add((a, b))
+            if a != k or i > b + 1:
+                gone |= {(k, i), (k, i + 1)}
+    gone -= {(k, i + step) for k, i in repeated for step in (0, 1)}
+    return {k: "\n".join(line for i, line in enumerate(lines[k]) if (k, i) not in gone) for k in lines}
+
+
+def test_removed_passages_stand_whole_elsewhere(spark):
+    chance = random.Random(6)
+    texts = {k: "\n".join(chance.choices("abcdefghijklmnopqrst", k=chance.randint(1, 9))) for k in range(150)}
+    texts |= {200: "A\nB", 201: "A\nB\nC", 202: "B\nC\nown", **{k: texts[3] for k in range(300, 340)}}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(6)
+    found = {r["doc_id"]: r["text"] for r in line_chunks.without_repeated_chunks(docs).collect()}
+    assert found == without_repeated_windows(texts)
+    assert (found[200], found[201], found[202]) == ("A\nB", "B\nC", "own")
+    pairs = lambda some: {pair for t in some.values() for pair in itertools.pairwise(t.split("\n"))}
+    assert pairs(texts) <= pairs(found)
+
+
+def test_line_removal_keeps_columns_and_tells_rows_of_one_key_apart(spark):
+    rows = [(1, "a\nb", 7, "x", "y"), (2, "a\nb\nc", 8, "x", "y"), (2, "d\na", 9, "x", "y"), (None, "a\nb", 9, "x", "y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_removed int, content string, row string")
+    found = line_chunks.without_repeated_chunks(docs)
+    assert found.columns == ["doc_id", "text", "content", "row", "n_removed"]
+    assert sorted((r["text"], r["n_removed"]) for r in found.collect()) == [("a\nb", 0), ("a\nb", 0), ("c", 2), ("d\na", 0)]
+    kept = line_chunks.without_repeated_chunks(docs, count=None)
+    assert kept.columns == docs.columns and sorted(r["n_removed"] for r in kept.collect()) == [7, 8, 9, 9]
+
+
 def test_likeness_follows_the_jaccard_similarity(spark):
     words = [f"w{k}" for k in range(900)]
     rows = [(k, " ".join(words[:600]), " ".join(words[k:600 + k])) for k in (0, 30, 100, 300, 600)] + [(-1, None, ""), (-2, "a", None)]
