@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages of several lines that stand in the corpus before."""
-    return with_length(line_chunks.without_repeated_chunks(docs).drop("n_removed"))
+    return with_length(line_chunks.without_repeated_chunks(docs, count=None))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
