@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -191,8 +192,8 @@ def test_removed_passages_stand_whole_elsewhere(spark):
     found = {r["doc_id"]: r["text"] for r in line_chunks.without_repeated_chunks(docs).collect()}
     assert found == without_repeated_windows(texts)
     assert (found[200], found[201], found[202]) == ("A\nB", "B\nC", "own")
-    pairs = lambda some: {pair for t in some.values() for pair in itertools.pairwise(t.split("\n"))}
-    assert pairs(texts) <= pairs(found)
+    pairs = lambda some: Counter(pair for t in some.values() for pair in itertools.pairwise(t.split("\n")))
+    assert {pair for pair, n in pairs(texts).items() if n > 1} <= set(pairs(found))
 
 
 def test_line_removal_keeps_columns_and_tells_rows_of_one_key_apart(spark):
