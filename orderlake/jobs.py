@@ -8,18 +8,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans import (
-    audits, calendar, changes, feed, forecasts, gold, lifecycle, orders, refresh, sequences, spanstats, streams, updates,
+    audits, calendar, changes, feed, forecasts, gold, lifecycle, orders, planning, refresh, sequences, spanstats, streams, summaries,
+    tracking, trends, updates, versions,
 )
 
 MODULES = (audits, calendar, changes, feed, forecasts, gold, lifecycle, orders, refresh, sequences, spanstats, streams,
-           updates)
+           updates, tracking, summaries, trends, versions, planning)
 
 # helpers in the job modules that are building blocks, not jobs over a source folder
 NOT_JOBS = {"build_silver", "branch_totals", "branch_spans", "ordered_events", "read_silver", "store_silver",
             "read_day_range", "read_exported", "export_reports", "distinct_silver", "merge_silver",
             "append_increment", "bronze_snapshot_tables", "refresh", "validate_history", "status_steps",
             "absorption_probabilities", "dense_number", "number_after", "apply_batches", "close_intervals",
-            "validity_intervals", "lsn_median",
+            "validity_intervals", "lsn_median", "hot_orders",
             "epoch_micros_py", "preview_order", "rounded_mean_sql"}
 
 

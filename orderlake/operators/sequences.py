@@ -92,3 +92,26 @@ def ordered_paths(events: DataFrame, key: str, order: Sequence[str], value: str,
                                   F.sum("_n").alias("n_steps"))
     return whole.select(key, F.array_join(F.transform("_parts", lambda x: x["_p"]), sep).alias("path"),
                         F.col("n_steps").cast("int").alias("n_steps"))
+
+
+def running_max(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str, hot: list | None = None,
+                bucket: Column | None = None) -> DataFrame:
+    """Add the greatest ``value`` of the key's rows up to each row in ``order``, as ``name``.
+
+    Nulls in ``order`` come first. Hot keys are split by ``bucket`` as in ``with_previous``; the greatest value of
+    the buckets before is added from a table with one row per bucket.
+    """
+    if hot is None:
+        hot = skew.hot_keys(rows.select(key), key)
+    part = F.when(F.col(key).isin(hot), F.coalesce(hour_bucket(order[0]) if bucket is None else bucket, F.lit(-(1 << 62)))) if hot else None
+    staged = rows.withColumn("_b", F.coalesce(part, F.lit(0)) if hot else F.lit(0))
+    upto = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = staged.withColumn(name, F.max(value).over(upto))
+    if not hot:
+        return found.drop("_b")
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    tops = staged.where(is_hot).groupBy(key, "_b").agg(F.max(value).alias("_top"))
+    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select(key, "_b", F.max("_top").over(before).alias("_carry"))
+    split = found.where(is_hot).join(carried, [key, "_b"], "left").withColumn(name, F.greatest(name, "_carry")).drop("_carry")
+    return found.where(~is_hot).unionByName(split).drop("_b")

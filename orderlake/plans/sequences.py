@@ -22,9 +22,14 @@ def ordered_events(spark: SparkSession, root: str, with_status_only: bool = Fals
     return events.distinct()
 
 
+def hot_orders(spark: SparkSession, root: str) -> list:
+    """Orders with a large share of all events, from the key column alone; repeated rows don't matter for that."""
+    return skew.hot_keys(tables.order_history(spark, root).select("order_id"), "order_id")
+
+
 def stage_durations(spark: SparkSession, root: str) -> DataFrame:
     """Time between consecutive events of each order, summarised per (from, to) status step."""
-    steps = sequences.with_previous(ordered_events(spark, root), "order_id", ORDER, ["status"]).where("has_prev")
+    steps = sequences.with_previous(ordered_events(spark, root), "order_id", ORDER, ["status"], hot=hot_orders(spark, root)).where("has_prev")
     gap = epoch_seconds("updated_at") - epoch_seconds("prev_updated_at")
     agg = steps.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("n"), F.min(gap).alias("mn"), F.sum(gap).alias("sm"), F.max(gap).alias("mx"))
@@ -52,7 +57,7 @@ LEGAL_STEPS = ((None, "new"), ("new", "intransit"), ("intransit", "delivered"))
 def audit_lifecycle(spark: SparkSession, root: str, min_gap_days: float = 1.0) -> DataFrame:
     """Events breaking the lifecycle order, following too soon, or opening at the wrong time."""
     events = ordered_events(spark, root)
-    seq = sequences.with_previous(events, "order_id", ORDER, ["status"])
+    seq = sequences.with_previous(events, "order_id", ORDER, ["status"], hot=hot_orders(spark, root))
     legal = F.lit(False)
     for before, after in LEGAL_STEPS:
         prev_ok = ~F.col("has_prev") if before is None else (F.col("has_prev") & (F.col("prev_status") == before))
@@ -102,7 +107,7 @@ def status_steps(events: DataFrame) -> DataFrame:
                          F.lit("status").alias("to_kind"), F.col("first.status").alias("to_status"))
     stops = ends.select(F.lit("status").alias("from_kind"), F.col("last.status").alias("from_status"),
                         F.lit("end").alias("to_kind"), F.lit(None).cast("string").alias("to_status"))
-    inner = (sequences.with_previous(events, "order_id", ORDER, ["status"])
+    inner = (sequences.with_previous(events, "order_id", ORDER, ["status"], hot=hot_orders(spark, root))
              .where("has_prev")
              .select(F.lit("status").alias("from_kind"), F.col("prev_status").alias("from_status"),
                      F.lit("status").alias("to_kind"), F.col("status").alias("to_status")))
@@ -228,7 +233,7 @@ def status_reversals(spark: SparkSession, root: str) -> DataFrame:
     event is the order's event just before, in (updated_at, history_id) order.
     """
     events = ordered_events(spark, root, with_status_only=True)
-    seq = sequences.with_previous(events, "order_id", ORDER, ["status"])
+    seq = sequences.with_previous(events, "order_id", ORDER, ["status"], hot=hot_orders(spark, root))
     stage = F.create_map(*[x for k, v in STAGE_ORDER.items() for x in (F.lit(k), F.lit(v))])
     back = seq.where(F.col("has_prev") & (stage[F.col("status")] < stage[F.col("prev_status")]))
     return back.select("order_id", "history_id", F.col("prev_status").alias("from_status"),
