@@ -10,6 +10,7 @@ independent of the session time zone.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,3 +80,17 @@ def rounded_mean_days(total_seconds, n) -> Column:
     hundredths = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
     signed = F.when(s < 0, -hundredths).otherwise(hundredths)
     return F.when(n > 0, signed.cast("double") / 100.0)
+
+
+def in_days(ts: str, days: Iterable[dt.date]) -> Column:
+    """Whether a wall-clock timestamp falls on one of the days.
+
+    Neighbouring days make one range of plain comparisons, which reach the Parquet scan.
+    """
+    found, ordered = F.lit(False), sorted(set(days))
+    starts = [d for before, d in zip([None, *ordered[:-1]], ordered, strict=True) if before != d - dt.timedelta(1)]
+    ends = [d for d, after in zip(ordered, [*ordered[1:], None], strict=True) if after != d + dt.timedelta(1)]
+    for first, last in zip(starts, ends, strict=True):
+        low, high = (wall_clock(dt.datetime.combine(d, dt.time())) for d in (first, last + dt.timedelta(1)))
+        found = found | ((F.col(ts) >= low) & (F.col(ts) < high))
+    return found

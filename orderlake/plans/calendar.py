@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.timecols import day_literal
-from orderlake.operators import sequences
+from orderlake.operators import sequences, skew
 from orderlake.sources import tables
 
 LIFECYCLE = ("new", "intransit", "delivered")
@@ -79,8 +79,8 @@ def daily_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
     branches = orders.select("order_id", "branch").distinct()
 
     events = tables.order_history(spark, root).where(F.col("order_id").isNotNull()).distinct()
-    seq = sequences.with_previous(events, "order_id", ("updated_at", "history_id"), [],
-                                  descending=True)
+    hot = skew.hot_keys(tables.order_history(spark, root).select("order_id"), "order_id")
+    seq = sequences.with_previous(events, "order_id", ("updated_at", "history_id"), [], hot=hot, descending=True)
     seq = seq.select("order_id", "status", F.to_date("updated_at").alias("day"),
                      F.to_date("prev_updated_at").alias("next_day"))
     iv = (seq.join(placed, "order_id")

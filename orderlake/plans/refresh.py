@@ -182,9 +182,7 @@ def merge_silver(spark: SparkSession, silver_path: str, staging: str, orders: Da
     kept = stored.where(F.col("updated_day").isin(days)).join(ids, "history_id", "left_anti")
     content = kept.unionByName(new_rows.select(*kept.columns)).distinct()
     lake.partitioned_overwrite(content, staging, ["updated_day"])
-    staged = silver_jobs.read_silver(spark, staging)
-    lake.replace_partitions(staged, silver_path, ["updated_day"])
-    lake.empty_partitions(staged, silver_path, "updated_day", days)
+    lake.swap_partitions(spark, staging, silver_path, tables.SILVER, "updated_day", days)
     if index is not None:
         index.write(index_rows(new_rows), version, version - 1)
     new_rows.unpersist()

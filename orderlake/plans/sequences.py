@@ -95,7 +95,7 @@ rules AS (
 SELECT * FROM rules"""
 
 
-def status_steps(events: DataFrame) -> DataFrame:
+def status_steps(events: DataFrame, hot: list | None = None) -> DataFrame:
     """All steps of every order: (from_kind, from_status, to_kind, to_status).
 
     Starts and ends come from a min and max per order (partial aggregations);
@@ -107,7 +107,7 @@ def status_steps(events: DataFrame) -> DataFrame:
                          F.lit("status").alias("to_kind"), F.col("first.status").alias("to_status"))
     stops = ends.select(F.lit("status").alias("from_kind"), F.col("last.status").alias("from_status"),
                         F.lit("end").alias("to_kind"), F.lit(None).cast("string").alias("to_status"))
-    inner = (sequences.with_previous(events, "order_id", ORDER, ["status"], hot=hot_orders(spark, root))
+    inner = (sequences.with_previous(events, "order_id", ORDER, ["status"], hot=hot)
              .where("has_prev")
              .select(F.lit("status").alias("from_kind"), F.col("prev_status").alias("from_status"),
                      F.lit("status").alias("to_kind"), F.col("status").alias("to_status")))
@@ -116,7 +116,7 @@ def status_steps(events: DataFrame) -> DataFrame:
 
 def status_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Counts and shares of each step between consecutive statuses, with starts and ends."""
-    steps = status_steps(ordered_events(spark, root, with_status_only=True))
+    steps = status_steps(ordered_events(spark, root, with_status_only=True), hot_orders(spark, root))
     counts = steps.groupBy("from_kind", "from_status", "to_kind", "to_status").agg(F.count(F.lit(1)).alias("n"))
     side = Window.partitionBy("from_kind", "from_status")
     return counts.withColumn("share", F.col("n") / F.sum("n").over(side))
@@ -140,7 +140,7 @@ SELECT *, n / sum(n) OVER (PARTITION BY from_kind, from_status) AS share FROM co
 def status_path_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many orders followed each exact sequence of statuses."""
     paths = sequences.ordered_paths(ordered_events(spark, root, with_status_only=True), "order_id",
-                                    ORDER, "status")
+                                    ORDER, "status", hot=hot_orders(spark, root))
     return paths.groupBy("path", "n_steps").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
@@ -197,7 +197,7 @@ def status_absorption_probabilities(spark: SparkSession, root: str) -> DataFrame
     per distinct step) is solved exactly in one pandas task.
     """
     events = ordered_events(spark, root, with_status_only=True)
-    steps = status_steps(events).where(F.col("from_kind") == "status")
+    steps = status_steps(events, hot_orders(spark, root)).where(F.col("from_kind") == "status")
     counts = steps.groupBy(F.col("from_status").alias("src"),
                            F.coalesce(F.col("to_status"), F.lit("end")).alias("dst")) \
         .agg(F.count(F.lit(1)).alias("n"))

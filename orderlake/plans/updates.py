@@ -1,13 +1,13 @@
 """Bring a stored lake up to date with new status events and captured order changes.
 
 The lake keeps both logs as they arrived. Silver days that new events or changed
-orders touch are rebuilt from the logs, and the gold tables from silver. Marks
-of what silver holds are stored last, so a run that was stopped is repeated as a
-whole, and a run that finds nothing new writes nothing.
+orders touch are rebuilt from the logs, and the gold tables from silver. The number
+of the run is stored last, so a run that was stopped is repeated as a whole, and a
+run that finds nothing new writes nothing. Rows may arrive in any order and split.
 
 Layout under the lake folder: ``bronze/shop_orders`` (the first run's snapshot),
 ``bronze/order_history_log``, ``bronze/order_changes_log``, ``silver/orderevents``
-by day, ``gold/deliveries_avg``, ``gold/deliveries_count`` and ``marks``.
+by day, ``gold/deliveries_avg``, ``gold/deliveries_count`` and ``marks/run``.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.timecols import epoch_seconds, rounded_mean_days, wall_day
+from orderlake.functions.timecols import epoch_seconds, in_days, rounded_mean_days, wall_day
 from orderlake.operators import changes as cdc
 from orderlake.operators import lifecycle
 from orderlake.plans import lifecycle as silver_jobs
@@ -23,21 +23,22 @@ from orderlake.plans.sqlparts import rounded_mean_sql
 from orderlake.session import new_work_dir
 from orderlake.sources import lake, tables
 
-START_MARK = "from_mark"
+RUN = "run"
 
 
-def extend_log(spark: SparkSession, rows: DataFrame, key: str, path: str) -> DataFrame:
-    """Append the rows whose serial key is above all stored ones, and return the log.
+def extend_log(spark: SparkSession, rows: DataFrame, key: str, path: str, run: int) -> DataFrame:
+    """Append the rows whose key no earlier run has stored, as run ``run``, and return the log with its runs.
 
-    The rows of a run go to the partition named by the highest key before it, which a repeated run replaces.
+    Rows may come in any order. A repeated run replaces what it stored before.
     """
-    schema = rows.withColumn(START_MARK, F.lit(0).cast("bigint")).schema
-    log = lake.partitioned_scan(spark, path, schema) if lake.path_exists(spark, path) else None
-    mark = log.agg(F.max(key)).first()[0] if log else None
-    new = rows.where(F.col(key) > mark) if mark is not None else rows
-    if log is None or new.take(1):
-        lake.replace_partitions(new.withColumn(START_MARK, F.lit(-1 if mark is None else mark).cast("bigint")), path, [START_MARK])
-    return lake.partitioned_scan(spark, path, schema).drop(START_MARK)
+    schema = rows.withColumn(RUN, F.lit(0).cast("bigint")).schema
+    new = rows
+    if lake.path_exists(spark, path):
+        known = lake.partitioned_scan(spark, path, schema).where(F.col(RUN) < run)
+        new = rows.join(known.select(key), key, "left_anti").select(*rows.columns)
+    if not lake.path_exists(spark, path) or not new.isEmpty():
+        lake.replace_partitions(new.withColumn(RUN, F.lit(run).cast("bigint")), path, [RUN])
+    return lake.partitioned_scan(spark, path, schema)
 
 
 def current_orders(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -61,33 +62,31 @@ def order_totals(silver: DataFrame) -> DataFrame:
 
 def update_lake(spark: SparkSession, orders: DataFrame, history: DataFrame, changes: DataFrame, lake_root: str) -> DataFrame:
     """Take in what the lake lacks and return its gold: branch, deliveries_count, avg_delivery_time."""
-    bronze, silver_path, marks = f"{lake_root}/bronze", f"{lake_root}/silver/orderevents", f"{lake_root}/marks"
-    if not lake.path_exists(spark, f"{marks}/silver_events"):  # no run has finished yet
+    bronze, silver_path, mark = f"{lake_root}/bronze", f"{lake_root}/silver/orderevents", f"{lake_root}/marks/run"
+    finished = lake.read_marker(spark, mark, 0)
+    run = finished + 1
+    if not finished:
         lake.parquet_overwrite(orders, f"{bronze}/shop_orders")
     snapshot = lake.parquet_scan(spark, f"{bronze}/shop_orders", tables.SHOP_ORDERS)
-    events = extend_log(spark, history, "history_id", f"{bronze}/order_history_log")
-    moved = extend_log(spark, changes, "change_lsn", f"{bronze}/order_changes_log")
-
-    seen_event, seen_change = (lake.read_marker(spark, f"{marks}/silver_{n}") for n in ("events", "changes"))
-    last_event, last_change = events.agg(F.max("history_id")).first()[0], moved.agg(F.max("change_lsn")).first()[0]
-    built = lake.path_exists(spark, f"{marks}/silver_events")
-    if not built or (seen_event, seen_change) != (last_event, last_change):
-        fresh = events.where(F.col("history_id") > seen_event) if seen_event is not None else events
-        changed = moved.where(F.col("change_lsn") > seen_change) if seen_change is not None else moved
+    events = extend_log(spark, history, "history_id", f"{bronze}/order_history_log", run)
+    moved = extend_log(spark, changes, "change_lsn", f"{bronze}/order_changes_log", run)
+    fresh, changed = (log.where(F.col(RUN) == run) for log in (events, moved))
+
+    if not finished or not (fresh.isEmpty() and changed.isEmpty()):
         of_changed = events.join(changed.select("order_id").distinct(), "order_id", "left_semi")
         # one row per calendar day
         days = [r[0] for r in fresh.select(wall_day("updated_at").alias("day")).union(
             of_changed.select(wall_day("updated_at"))).distinct().collect()]
         redone = lifecycle.silver_events(
-            current_orders(snapshot, moved), events.where(wall_day("updated_at").isin(days)).distinct())
-        lake.replace_partitions(redone, silver_path, ["updated_day"])
-        lake.empty_partitions(redone, silver_path, "updated_day", days)
+            current_orders(snapshot, moved.drop(RUN)), events.where(in_days("updated_at", days)).drop(RUN).distinct())
+        staging = f"{new_work_dir(spark, 'lake-staging')}/{run}"
+        lake.partitioned_overwrite(redone, staging, ["updated_day"])
+        lake.swap_partitions(spark, staging, silver_path, redone.schema, "updated_day", days)
         totals = order_totals(silver_jobs.read_silver(spark, silver_path)).coalesce(1).persist()
         lake.parquet_overwrite(totals.select("branch", "avg_delivery_time"), f"{lake_root}/gold/deliveries_avg")
         lake.parquet_overwrite(totals.select("branch", "deliveries_count"), f"{lake_root}/gold/deliveries_count")
         totals.unpersist()
-        lake.write_marker(spark, f"{marks}/silver_changes", last_change)
-        lake.write_marker(spark, f"{marks}/silver_events", last_event)
+        lake.write_marker(spark, mark, run)
     means = spark.read.parquet(f"{lake_root}/gold/deliveries_avg").withColumnRenamed("branch", "b")
     counts = spark.read.parquet(f"{lake_root}/gold/deliveries_count")
     return counts.join(means, F.col("branch").eqNullSafe(F.col("b"))).select("branch", "deliveries_count", "avg_delivery_time")

@@ -50,14 +50,23 @@ def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
        .partitionBy(*by).parquet(path))
 
 
-def empty_partitions(df: DataFrame, path: str, by: str, touched: Sequence) -> None:
-    """Overwrite with nothing those folders of the ``touched`` values for which ``df`` has no row left.
+def swap_partitions(spark: SparkSession, staging: str, path: str, schema: T.StructType, by: str, touched: Sequence) -> None:
+    """Replace the folders of the ``touched`` values by the staged ones; those without staged rows become empty.
 
-    A dynamic overwrite leaves such folders as they were.
+    A dynamic overwrite alone would leave the latter as they were.
     """
-    left = {r[0] for r in df.select(by).distinct().collect()}
-    for value in sorted(set(touched) - left):
-        df.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{by}={value}")
+    staged = partitioned_scan(spark, staging, schema)
+    replace_partitions(staged, path, [by])
+    for value in sorted({str(v) for v in touched} - folder_values(spark, staging, by)):
+        staged.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{by}={value}")
+
+
+def folder_values(spark: SparkSession, path: str, by: str) -> set[str]:
+    """Values of ``by`` that a table has folders for, as text (dates, numbers and the like)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return {n.removeprefix(f"{by}=") for n in names if n.startswith(f"{by}=")}
 
 
 def partitioned_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

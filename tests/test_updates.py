@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from orderlake.operators.gold_state import GoldState
 from orderlake.plans import refresh, updates
 from orderlake.sources import state, tables
-from tests.helpers import T, rows, write_tables
+from tests.helpers import T, duck_rows, rows, write_tables
 
 
 def files(folder: str) -> dict[str, float]:
@@ -40,6 +42,14 @@ def test_lake_follows_changes_and_leaves_the_rest(spark, scratch):
     assert rows(updates.lake_update(spark, later, folder)) == want
 
 
+def test_rows_may_reach_the_lake_in_any_split(spark, odd, scratch):
+    history, changes = tables.order_history(spark, odd), tables.order_changes(spark, odd)
+    orders, third = tables.shop_orders(spark, odd), lambda key, k: F.pmod(F.hash(key), F.lit(3)) >= k
+    for k in (2, 1, 0):  # later runs bring rows with lower keys too
+        found = updates.update_lake(spark, orders, history.where(third("history_id", k)), changes.where(third("change_lsn", k)), f"{scratch}/lake")
+    assert rows(found) == duck_rows(odd, updates.LAKE_UPDATE_SQL)
+
+
 def test_gold_state_goes_on_in_a_new_process(spark, small, scratch):
     orders, history = tables.shop_orders(spark, small), tables.order_history(spark, small)
     GoldState(spark, scratch, orders).apply(history.where("history_id <= 2000"), "a")
