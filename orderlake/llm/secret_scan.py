@@ -1,8 +1,9 @@
 """Credentials in texts, told from look-alikes by a random forest.
 
-Candidates are long words with digits, and whatever is assigned to or follows a credential name. The forest judges each by its length, the changes between kinds of
-characters, the part of it that consists of usual words of the corpus, signs of paths and addresses, and
-the words beside it. It learns from labelled findings, so a team can feed its reviews back. Without
+Candidates are long words with digits, and what is assigned to or follows a credential name, unless it is a
+plain word of a sentence ("Password: required for all"). The forest judges each by its length, the changes
+between kinds of characters, the part of it that consists of usual words of the corpus, signs of paths and
+addresses, and the words beside it. It learns from labelled findings, so a team can feed its reviews back. Without
 reviews, ``obvious_findings`` labels the clear cases: issuer formats and assignments to credential names
 on one side, addresses, links, paths and plain numbers on the other.
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.line_chunks import once
+from orderlake.session import new_work_dir
 
 LEAST_LENGTH = 12
 #: Usual words that candidates are held against, and labelled findings that training reads at most.
@@ -31,7 +33,11 @@ NAMES = r"(?i)(passw(or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|au
 ISSUED = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,}|AIza[0-9A-Za-z_-]{35}|eyJ[0-9A-Za-z_-]+\.eyJ[0-9A-Za-z_-]+\.[0-9A-Za-z_-]+)$"
 #: A credential name at the end of a word, with what may stand between it and its value.
 NAMED = NAMES + r"s?[\"'\])]*(\s*([=:]+>?|\s(is|was)))?$"
-#: The same in front of a value in one word.
+#: A credential name that isn't the beginning of another word, like that of an author.
+WHOLE_NAME = NAMES + r"s?(?![A-Za-z])"
+#: Readable names: words and years joined by lines.
+READABLE = r"^[A-Za-z]+([_-]([A-Za-z]+|(19|20)[0-9]{2}))+$"
+#: A credential name in front of its value in one word.
 ASSIGNED = r"^(.*?" + NAMES.replace("(?i)", "(?i:") + r"s?)[\"'\])]*[=:]+>?)(?=[^=:>])"
 ADDRESS = r"(@|://|^www\.|^[~.]?/|^[A-Za-z]:\\|\.(com|org|net|html?|pdf|png|jpg)\b)"
 FEATURES = ["length", "changes", "digits", "capitals", "known", "path", "named_before", "assigned", "plain_after"]
@@ -45,7 +51,10 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     def found(words: Column) -> Column:
         def marked(word: Column, i: Column) -> Column:
             before = F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1))
-            named = (before.rlike(NAMED) & ~word.rlike(r"^([=:]+>?|is|was|)$")) | word.rlike(ASSIGNED)
+            # a sentence goes on or ends after a plain word; what follows "=" is always a value
+            goes_on = before.rlike("(is|was)$") | word.rlike(r"[.!?]$") | F.coalesce(F.get(words, i + 1), F.lit("")).rlike(r"^\p{L}+[.,;:!?]*$")
+            prose = word.rlike(r"^\p{L}+[.,;:!?]*$") & ~before.rlike("=>?$") & goes_on
+            named = (before.rlike(NAMED) & ~word.rlike(r"^([=:]+>?|is|was|)$") & ~prose) | word.rlike(ASSIGNED)
             return F.when(named | long_with_digit(word), F.struct(
                 i.alias("place"), word.alias("word"), before.alias("before"),
                 F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"), named.alias("named")))
@@ -87,16 +96,16 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "*", length.cast("double").alias("length"), (F.length(kinds) / length).alias("changes"),
         (count("[0-9]") / length).alias("digits"), (count("[A-Z]") / length).alias("capitals"),
         (1 - F.length(F.regexp_replace(F.lower(secret), known, "")) / length).alias("known"),
-        secret.rlike(ADDRESS).cast("double").alias("path"), F.col("before").rlike(NAMES).cast("double").alias("named_before"),
-        F.col("before").rlike(r"[=:]+$").cast("double").alias("assigned"),
+        secret.rlike(ADDRESS).cast("double").alias("path"), F.col("before").rlike(WHOLE_NAME).cast("double").alias("named_before"),
+        F.col("before").rlike(r"[=:]+>?$").cast("double").alias("assigned"),
         F.col("after").rlike(r"^\p{L}+[.,]?$").cast("double").alias("plain_after"))
 
 
 def obvious_findings(found: DataFrame) -> DataFrame:
     """Candidates whose nature is clear, with ``label`` 1 for secrets and 0 for others."""
     secret = F.col("secret")
-    label = F.when(secret.rlike(ISSUED) | (F.col("before").rlike(NAMES) & F.col("before").rlike("[=:]+$") & ~secret.rlike(ADDRESS)), 1.0).when(
-        secret.rlike(ADDRESS) | secret.rlike(r"^[0-9.,:+()/-]+$") | ~secret.rlike(r"[0-9].*[0-9]"), 0.0)
+    label = F.when(secret.rlike(ISSUED) | (F.col("before").rlike(WHOLE_NAME) & F.col("before").rlike("[=:]+>?$") & ~secret.rlike(ADDRESS)), 1.0).when(
+        secret.rlike(ADDRESS) | secret.rlike(READABLE) | secret.rlike(r"^[0-9.,:+()/-]+$") | ~secret.rlike(r"[0-9].*[0-9]"), 0.0)
     return found.withColumn("label", label).where("label is not null")
 
 
@@ -120,7 +129,10 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, doc_id: str = "doc_
     obvious findings of these documents take their place.
     """
     dictionary = usual_words(docs, text)
-    found = candidates(docs, doc_id, text)
+    # texts are searched once: candidates are few beside them
+    folder = new_work_dir(docs.sparkSession, "secrets")
+    candidates(docs, doc_id, text).write.parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
     examples = with_features(labelled if labelled is not None else obvious_findings(found), dictionary)
     if examples.isEmpty():
         return found.select("*", F.lit(0.0).alias("probability"), F.lit(False).alias("is_secret"))

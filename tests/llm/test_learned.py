@@ -98,6 +98,16 @@ def test_short_and_plain_values_after_a_credential_name(spark, leaky):
     assert clean == {k: t for k, (_, t) in texts.items()}
 
 
+def test_plain_prose_after_a_credential_name_stays(spark, leaky):
+    texts = ["Password: required for all users", "The secret: never give up", "token: see the manual", "Author: smith_2019_review",
+             "The password is weak.", "Authority: city_hall_2021 said so", "Passwords: changed."]
+    # made-up credentials
+    given = {"password: hunter7": "hunter7", "The secret: x9!kk never tell": "x9!kk", "token => abcdefgh": "abcdefgh"}
+    docs = leaky[1].union(spark.createDataFrame([(1000 + k, t, "x") for k, t in enumerate([*texts, *given])], leaky[1].schema))
+    clean = [r["text"] for r in secret_scan.redacted(docs).where("doc_id >= 1000").orderBy("doc_id").collect()]
+    assert clean == texts + [t.replace(secret, "[secret]") for t, secret in given.items()]
+
+
 def test_scan_without_findings(leaky):
     _, docs = leaky
     for none in (docs.limit(0), docs.where("doc_id >= 900")):
