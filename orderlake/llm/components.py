@@ -57,6 +57,19 @@ def join_pairs(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             label = up
 
 
+def blocked(rows: DataFrame, key: list[str], block: int) -> DataFrame:
+    """Cut large groups of nodes into blocks; a row enters one task for each block that its own must meet.
+
+    Rows get their block, ``own``, and the two blocks that meet, ``low`` and ``high``.
+    """
+    large = rows.groupBy(key).count().where(F.col("count") > block).select(
+        *key, F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    cut = rows.join(large, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = cut.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks")
+
+
 def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Regroup batches of rows sorted by ``keys`` so that rows with equal keys come together."""
     held: list[pa.RecordBatch] = []

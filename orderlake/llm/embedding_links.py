@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.components import join_pairs, run_numbers, smallest_reachable, whole_runs
+from orderlake.llm.components import blocked, join_pairs, run_numbers, smallest_reachable, whole_runs
 from orderlake.session import new_work_dir
 
 LEAST_COSINE = 0.98
@@ -105,17 +105,6 @@ def bucketed(nodes: DataFrame, tables: int, probes: int, kind: str) -> DataFrame
         "table", F.floor(F.col("place") / probes).cast("int")).drop("place")
 
 
-def blocked(rows: DataFrame, block: int) -> DataFrame:
-    """Cut large buckets into blocks; a row enters one task for each block that its own must meet."""
-    key = ["label", "size", "table", "code"]
-    large = rows.groupBy(key).count().where(F.col("count") > block).select(
-        *key, F.ceil(F.col("count") / block).cast("int").alias("blocks"))
-    cut = rows.join(large, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = cut.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other", "blocks")
-
-
 def compare_run(batch: pa.RecordBatch, least_cosine: float, tables: int, probes: int, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector of one bucket that it counts, and the star of its group in the bucket."""
     n, table, code = batch.num_rows, batch.column("table")[0].as_py(), batch.column("code")[0].as_py()
@@ -157,7 +146,7 @@ def embedding_groups(vectors: DataFrame, least_cosine: float = LEAST_COSINE, tab
         F.min("vec_id").alias("node"), F.first("size").alias("size"), F.first("vector").alias("vector"),
         F.count("*").alias("copies"))
     key = ["label", "size", "table", "code", "low", "high"]
-    rows = blocked(bucketed(nodes.select("node", "label", "size", "vector", "copies"), tables, probes, kind), block)
+    rows = blocked(bucketed(nodes.select("node", "label", "size", "vector", "copies"), tables, probes, kind), key[:4], block)
 
     def compare(batches):
         for batch in whole_runs(batches, key):

@@ -5,28 +5,31 @@ vectorised blocks, and a fingerprint keeps the smallest value of each permutatio
 values in two fingerprints estimates the Jaccard similarity of the shingle sets.
 
 Near-duplicates are found by bands of smallest values: documents that agree on a whole band meet in Spark,
-and their exact Jaccard similarity decides. Texts with one shingle set are compared once.
+and their exact Jaccard similarity decides. Texts with one fingerprint are compared once.
 
 Null texts are taken as empty; all texts without words share one fingerprint.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.components import run_numbers, whole_runs
+from orderlake.llm.components import LINK_SCHEMA, blocked, join_pairs, run_numbers, smallest_reachable, whole_runs
+from orderlake.llm.key_bits import marked
 from orderlake.llm.shingles import shingle_hashes
 from orderlake.session import new_work_dir
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 128
-#: A pair with similarity 0.8 misses all bands once in 20,000 times.
-BANDS, BAND_VALUES = 25, 5
+#: A pair with similarity 0.8 misses all bands twice in 1,000 times.
+BANDS, BAND_VALUES = 16, 5
+#: Fingerprints of a pair may tell so much less than its similarity, over three standard errors.
+ALLOWANCE = 0.12
+#: Texts that one task compares with each other, or with as many others.
+BLOCK = 512
 
 
 class MinHash:
@@ -84,22 +87,24 @@ def compare_texts(rows: DataFrame, keep: list[str], text: str, others: list[str]
 
     def run(batches):
         family = MinHash(permutations, words)
-        # the last text of a row is often the first of the next one
-        last: tuple[str, np.ndarray, np.ndarray | None] = ("", family.hashes(""), None)
+        # texts often come again in the next row
+        seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             columns = []
             for own, *compared in zip(*(batch.column(c).to_pylist() for c in (text, *others)), strict=True):
-                hashes, low = last[1:] if own == last[0] else (family.hashes(own), None)
-                out = []
+                hashes, low = seen.get(own) or (family.hashes(own), None)
+                now, out = {}, []
                 for other in compared:
-                    theirs = family.hashes(other)
-                    if low is None:
+                    theirs, other_low = seen.get(other) or (family.hashes(other), None)
+                    if other_low is None and low is None:
                         low, other_low = family.pair(hashes, theirs)
-                    else:
+                    elif other_low is None:
                         other_low = family.smallest(theirs)
-                    last = (other, theirs, other_low)
+                    now[other] = theirs, other_low
                     out.append(fingerprint(other_low))
-                mine = fingerprint(low if low is not None else family.smallest(hashes))
+                low = family.smallest(hashes) if low is None else low
+                seen = now | {own: (hashes, low)}
+                mine = fingerprint(low)
                 columns.append([mine.hex(), *(v for o in out for v in (o.hex(), likeness(mine, o)))])
             found = [pa.array(c, pa.string() if isinstance(c[0], str) else pa.float64()) for c in zip(*columns, strict=True)]
             if found:
@@ -108,61 +113,116 @@ def compare_texts(rows: DataFrame, keep: list[str], text: str, others: list[str]
     return source.mapInArrow(run, ", ".join(fields))
 
 
-def similar_documents(docs: DataFrame, least: float = 0.8, words: int = SHINGLE_WORDS, bands: int = BANDS,
-                      band_values: int = BAND_VALUES, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Pairs (a, b, jaccard) of texts at least ``least`` alike, and the membership (doc_id, node).
-
-    A node is the smallest key among documents with one shingle set; pairs name nodes, ``a`` below ``b``.
-    Rows without a key are left out.
+def band_hashes(fingerprint: str, bands: int, band_values: int) -> Column:
+    """One number for each band of a binary fingerprint; equal bands in the same place have equal numbers."""
+    size = 2 * band_values
+    return F.array(*[F.xxhash64(F.lit(b), F.substring(fingerprint, b * size + 1, size)) for b in range(bands)])
+
+
+def alike(prints: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of fingerprints that share at least ``least`` of their values."""
+    found = [np.empty((2, 0), np.int64)]
+    for at in range(0, len(prints), 64):
+        same = (prints[at:at + 64, None] == prints[None, at:]).mean(axis=2) >= least
+        a, b = np.nonzero(same)
+        found.append(np.stack([a, b])[:, a < b] + at)
+    a, b = np.hstack(found)
+    return a, b
+
+
+def similar_sets(sets: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of sets whose Jaccard similarity is at least ``least``."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, member, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(times > 1) - 1  # what only one set has is shared with none
+    kept = times[member] > 1
+    owner, member = owner[kept], number[member[kept]]
+    order = np.argsort(member, kind="stable")
+    owner, member = owner[order], member[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(member[-1]) + 1 if len(member) else 0, 4096):
+        a, b = np.searchsorted(member, [at, at + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[a:b], member[a:b] - at] = 1
+        shared += has @ has.T
+    either = sizes[:, None] + sizes - shared
+    a, b = np.nonzero(np.where(either > 0, shared / np.maximum(either, 1), 1) >= least)
+    return a[a < b], b[a < b]
+
+
+def near_duplicate_groups(docs: DataFrame, prints: DataFrame, least: float = 0.8, words: int = SHINGLE_WORDS, bands: int = BANDS,
+                          band_values: int = BAND_VALUES, block: int = BLOCK, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(content, component_id): groups of documents that reach each other over texts at least ``least`` alike.
+
+    ``prints`` holds the ``doc_id`` and binary ``fingerprint`` of all documents. ``content`` is the ``content_hash``
+    of a fingerprint; ``component_id`` is the smallest key of the group. Contents of single documents are left out.
+
+    Fingerprints that agree on a band are compared in whole. Those that may belong together, with some allowance,
+    form candidate groups, and only their texts are read: their exact Jaccard similarity decides. Large bands and
+    groups are cut into blocks that meet in tasks of their own. Each task names a group of links as a star.
     """
-    spark = docs.sparkSession
-    folder = new_work_dir(spark, "minhash")
-    rows = docs.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-
-    def sketch(batches):
-        family = MinHash(bands * band_values, words)
-        for batch in batches:
-            contents, keys = [], []
-            for value in batch.column(1):
-                hashes = np.unique(family.hashes(value.as_py()))
-                contents.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).hexdigest())
-                low = family.smallest(hashes).reshape(bands, band_values)
-                keys.append([int.from_bytes(hashlib.blake2b(b.tobytes(), digest_size=8).digest(), "little", signed=True) for b in low])
-            yield pa.record_batch([batch.column(0), pa.array(contents, pa.string()), pa.array(keys, pa.list_(pa.int64()))],
-                                  names=["doc_id", "content", "bands"])
-
-    rows.mapInArrow(sketch, "doc_id bigint, content string, bands array<bigint>").write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
-    nodes = sketches.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-
-    def meet(batches):
-        for batch in whole_runs(batches, ("band", "value")):
-            run, node, step = run_numbers(batch, ("band", "value")), batch.column("node").to_numpy(), 0
-            left = np.arange(len(node))
-            while len(left):
-                step += 1
-                left = left[left + step < len(node)]
-                left = left[run[left] == run[left + step]]
-                yield pa.record_batch([pa.array(node[left]), pa.array(node[left + step])], names=["a", "b"])
-
-    met = nodes.select("node", F.posexplode("bands").alias("band", "value")).repartition("band", "value").sortWithinPartitions(
-        "band", "value", "node").mapInArrow(meet, "a bigint, b bigint").distinct()
-    met.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/pairs")
-
-    def sets(batches):
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "minhash")
+    told = prints.where(F.col("doc_id").isNotNull())
+    told.select(content_hash("fingerprint").alias("content"), "doc_id", band_hashes("fingerprint", bands, band_values).alias("bands")).groupBy(
+        "content").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands")).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    keyed = nodes.select("node", F.explode("bands").alias("band"))
+    keyed.join(keyed.groupBy("band").count().where("count > 1").select("band"), "band").write.parquet(f"{folder}/bands")
+    shared = spark.read.schema("band bigint, node bigint").parquet(f"{folder}/bands")
+    known = marked(told.select("doc_id", "fingerprint"), F.col("doc_id"), shared, F.col("node")).where("maybe")
+    key = ["band", "low", "high"]
+
+    def stars(batches, key, pairs):
+        """Links of each run of rows as stars around the first row of each group."""
+        for batch in whole_runs(batches, key):
+            starts = np.flatnonzero(np.diff(run_numbers(batch, key), prepend=-1))
+            node, out = batch.column("node").to_numpy(), [np.empty((2, 0), np.int64)]
+            for start, size in zip(starts.tolist(), np.diff(np.append(starts, batch.num_rows)).tolist(), strict=True):
+                if size > 1:
+                    label = join_pairs(np.arange(size), *pairs(batch.slice(start, size)))
+                    member = np.flatnonzero(label != np.arange(size))
+                    out.append(np.stack([node[start + member], node[start + label[member]]]))
+            a, b = np.hstack(out)
+            yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    def by_fingerprint(batches):
+        read = lambda run: np.frombuffer(b"".join(run.column("fingerprint").to_pylist()), "<u2").reshape(run.num_rows, -1)
+        return stars(batches, key, lambda run: alike(read(run), least - ALLOWANCE))
+
+    met = blocked(shared.join(known.select(F.col("doc_id").alias("node"), "fingerprint").dropDuplicates(["node"]), "node"), ["band"], block)
+    met.repartition(*key).sortWithinPartitions(*key).mapInArrow(by_fingerprint, LINK_SCHEMA).write.parquet(f"{folder}/candidates")
+    reach = smallest_reachable(spark.read.schema(LINK_SCHEMA).parquet(f"{folder}/candidates"))
+    groups = reach.unionByName(reach.select(F.col("component").alias("node"), "component").distinct())
+
+    group_key = ["component", "low", "high"]
+
+    def by_text(batches):
         family = MinHash(1, words)
-        for batch in batches:
-            found = [np.unique(family.hashes(t.as_py())).view(np.int64) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["node", "shingles"])
-
-    wanted = pairs.select("a").union(pairs.select("b")).distinct()
-    rows.dropDuplicates(["doc_id"]).join(wanted, F.col("doc_id") == F.col("a"), "left_semi").mapInArrow(
-        sets, "node bigint, shingles array<bigint>").write.parquet(f"{folder}/sets")
-    shingles = spark.read.parquet(f"{folder}/sets")
-    both = pairs.join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
-        shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    alike = both.select("a", "b", (shared / (F.size("x") + F.size("y") - shared)).alias("jaccard")).where(F.col("jaccard") >= least)
-    return alike, sketches.join(nodes.select("content", "node"), "content").select("doc_id", "node")
+        sets = lambda run: [np.unique(family.hashes(t.as_py())) for t in run.column("text")]
+        return stars(batches, group_key, lambda run: similar_sets(sets(run), least))
+
+    texts = marked(docs.select(F.col(doc_id).cast("long").alias("node"), F.col(text).cast("string").alias("text")), F.col("node"), groups, F.col("node"))
+    asked = blocked(groups, ["component"], block).groupBy("node").agg(F.collect_list(F.struct(*group_key)).alias("meets"))
+    meeting = texts.where("maybe").drop("maybe").join(asked, "node").select("node", "text", F.inline("meets"))
+    meeting.repartition(*group_key).sortWithinPartitions(*group_key).mapInArrow(by_text, LINK_SCHEMA).write.parquet(f"{folder}/links")
+    final = smallest_reachable(spark.read.schema(LINK_SCHEMA).parquet(f"{folder}/links"))
+    linked = final.select("component").distinct().withColumnRenamed("component", "root")
+    return nodes.select("content", "node", "copies").join(final, "node", "left").join(linked, F.col("node") == F.col("root"), "left").where(
+        "copies > 1 or component is not null or root is not null").select("content", F.coalesce("component", "node").alias("component_id"))
+
+
+def content_hash(fingerprint: str) -> Column:
+    """Number of a fingerprint; texts with equal shingles have equal ones."""
+    return F.xxhash64(fingerprint)
+
+
+def with_groups(prints: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``prints`` with ``component_id``, their own key if they have no near-duplicate.
+
+    Only rows that may be in a group are shuffled.
+    """
+    rows = marked(prints, content_hash("fingerprint"), groups, F.col("content"))
+    found = rows.where("maybe").join(groups, content_hash("fingerprint") == F.col("content"), "left").drop("content")
+    alone = rows.where("not maybe").withColumn("component_id", F.lit(None).cast("long"))
+    return found.unionByName(alone).withColumn("component_id", F.coalesce("component_id", "doc_id")).drop("maybe")

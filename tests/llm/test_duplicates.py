@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from orderlake.llm import embedding_links, line_chunks, minhash, simhash
 from orderlake.llm.components import smallest_reachable
@@ -217,19 +218,28 @@ def test_likeness_follows_the_jaccard_similarity(spark):
     assert near[0] == near[-1] == 1 and near[-2] < 0.1
 
 
-def test_similar_documents_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [512, 5])
+def test_near_duplicate_groups_equal_brute_force(spark, block):
     texts = edited_texts()
     docs = spark.createDataFrame([(k + 1, t, 1) for k, t in enumerate(texts)], "doc_id bigint, text string, node int").repartition(6)
-    pairs, members = minhash.similar_documents(docs)
+    prints = minhash.compare_texts(docs, ["doc_id"], "text", []).withColumn("fingerprint", F.unhex("fingerprint"))
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append(frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset())
-    node = {s: k + 1 for k, s in reversed(list(enumerate(sets)))}
-    assert {r["doc_id"]: r["node"] for r in members.collect()} == {k + 1: node[s] for k, s in enumerate(sets)}
-    distinct = sorted((k, s) for s, k in node.items())
-    wanted = {(a, b): len(x & y) / len(x | y) for i, (a, x) in enumerate(distinct) for b, y in distinct[i + 1:]
-              if x | y and len(x & y) / len(x | y) >= 0.8}
-    found = {(r["a"], r["b"]): r["jaccard"] for r in pairs.collect()}
-    assert wanted and found == pytest.approx(wanted)
-    assert minhash.similar_documents(docs.limit(0))[0].count() == 0
+    alike = lambda a, b: sets[a] == sets[b] or len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    found = minhash.with_groups(prints, minhash.near_duplicate_groups(docs, prints, block=block))
+    got = {r["doc_id"]: r["component_id"] for r in found.collect()}
+    assert got == {k + 1: c + 1 for k, c in enumerate(groups_of(len(texts), alike))}
+    assert len(set(got.values())) < len(texts) and found.columns == [*prints.columns, "component_id"]
+    none = prints.limit(0)
+    assert minhash.with_groups(none, minhash.near_duplicate_groups(docs.limit(0), none)).count() == 0
+
+
+def test_similar_sets_equal_brute_force():
+    chance = np.random.default_rng(7)
+    sets = [np.unique(chance.integers(0, 12, chance.integers(0, 12))) for _ in range(80)]
+    want = {(a, b) for a in range(80) for b in range(a + 1, 80) if len(x := set(sets[a]) | set(sets[b])) == 0
+            or len(set(sets[a]) & set(sets[b])) / len(x) >= 0.8}
+    assert set(zip(*(p.tolist() for p in minhash.similar_sets(sets, 0.8)), strict=True)) == want
+
