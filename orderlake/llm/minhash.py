@@ -12,6 +12,8 @@ Null texts are taken as empty; all texts without words share one fingerprint.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -72,6 +74,43 @@ def likeness(a: bytes, b: bytes) -> float:
     return float((np.frombuffer(a, "<u2") == np.frombuffer(b, "<u2")).mean())
 
 
+def comparison_fields(others: list[str]) -> list[str]:
+    """Columns that a comparison with ``others`` adds, with their types."""
+    fields = ["fingerprint string"]
+    for other in others:
+        fields += [f"`{other}_fingerprint` string", f"`near_{other}` double"]
+    return fields
+
+
+def compare_batches(batches: Iterable[pa.RecordBatch], keep: list[str], text: str, others: list[str], words: int = SHINGLE_WORDS,
+                    permutations: int = PERMUTATIONS) -> Iterator[pa.RecordBatch]:
+    """``compare_texts`` within a task; texts aren't null."""
+    names = [*keep, "fingerprint", *(n.format(o) for o in others for n in ("{}_fingerprint", "near_{}"))]
+    family = MinHash(permutations, words)
+    # texts often come again in the next row
+    seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        columns = []
+        for own, *compared in zip(*(batch.column(c).to_pylist() for c in (text, *others)), strict=True):
+            hashes, low = seen.get(own) or (family.hashes(own), None)
+            now, out = {}, []
+            for other in compared:
+                theirs, other_low = seen.get(other) or (family.hashes(other), None)
+                if other_low is None and low is None:
+                    low, other_low = family.pair(hashes, theirs)
+                elif other_low is None:
+                    other_low = family.smallest(theirs)
+                now[other] = theirs, other_low
+                out.append(fingerprint(other_low))
+            low = family.smallest(hashes) if low is None else low
+            seen = now | {own: (hashes, low)}
+            mine = fingerprint(low)
+            columns.append([mine.hex(), *(v for o in out for v in (o.hex(), likeness(mine, o)))])
+        found = [pa.array(c, pa.string() if isinstance(c[0], str) else pa.float64()) for c in zip(*columns, strict=True)]
+        if found:
+            yield pa.record_batch([*(batch.column(c) for c in keep), *found], names=names)
+
+
 def compare_texts(rows: DataFrame, keep: list[str], text: str, others: list[str], words: int = SHINGLE_WORDS,
                   permutations: int = PERMUTATIONS) -> DataFrame:
     """Fingerprints of ``text`` and of ``others``, texts to compare it with in the same row.
@@ -80,37 +119,8 @@ def compare_texts(rows: DataFrame, keep: list[str], text: str, others: list[str]
     likeness to ``text``, 0 to 1) for each other text.
     """
     source = rows.select(*keep, *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (text, *others)])
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.select(*keep).schema] + ["fingerprint string"]
-    for other in others:
-        fields += [f"`{other}_fingerprint` string", f"`near_{other}` double"]
-    names = [*keep, "fingerprint", *(n.format(o) for o in others for n in ("{}_fingerprint", "near_{}"))]
-
-    def run(batches):
-        family = MinHash(permutations, words)
-        # texts often come again in the next row
-        seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            columns = []
-            for own, *compared in zip(*(batch.column(c).to_pylist() for c in (text, *others)), strict=True):
-                hashes, low = seen.get(own) or (family.hashes(own), None)
-                now, out = {}, []
-                for other in compared:
-                    theirs, other_low = seen.get(other) or (family.hashes(other), None)
-                    if other_low is None and low is None:
-                        low, other_low = family.pair(hashes, theirs)
-                    elif other_low is None:
-                        other_low = family.smallest(theirs)
-                    now[other] = theirs, other_low
-                    out.append(fingerprint(other_low))
-                low = family.smallest(hashes) if low is None else low
-                seen = now | {own: (hashes, low)}
-                mine = fingerprint(low)
-                columns.append([mine.hex(), *(v for o in out for v in (o.hex(), likeness(mine, o)))])
-            found = [pa.array(c, pa.string() if isinstance(c[0], str) else pa.float64()) for c in zip(*columns, strict=True)]
-            if found:
-                yield pa.record_batch([*(batch.column(c) for c in keep), *found], names=names)
-
-    return source.mapInArrow(run, ", ".join(fields))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.select(*keep).schema] + comparison_fields(others)
+    return source.mapInArrow(lambda batches: compare_batches(batches, keep, text, others, words, permutations), ", ".join(fields))
 
 
 def band_hashes(fingerprint: str, bands: int, band_values: int) -> Column:
