@@ -34,6 +34,18 @@ def test_components_of_paths_stars_and_cycles(spark):
     assert found == {**{k: 1 for k in range(2, 41)}, **{k: 100 for k in range(101, 140)}, 202: 201, 203: 201}
 
 
+@pytest.mark.parametrize("size", [64, 384])
+@pytest.mark.parametrize("cosine", [0.98, 0.99])
+def test_close_vectors_share_a_bucket(size, cosine):
+    chance = np.random.default_rng(size)
+    a, other = chance.normal(size=(2, 2000, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (other * a).sum(axis=1, keepdims=True) * a
+    b = cosine * a + np.sqrt(1 - cosine ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    x, y = embedding_links.bucket_codes(a), embedding_links.bucket_codes(b)
+    assert (x[:, :, :, None] == y[:, :, None, :]).any(axis=(1, 2, 3)).mean() >= 0.999
+
+
 def reference_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
