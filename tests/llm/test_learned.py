@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 
-from orderlake.llm import secret_scan, toxicity
+from orderlake.llm import jobs, secret_scan, toxicity
 
 WORDS = [a + b + c for a in ("ba", "de", "li", "mo") for b in ("ra", "ne", "ti", "so") for c in ("", "n", "st")]
 
@@ -113,3 +114,11 @@ def test_scan_without_findings(leaky):
     for none in (docs.limit(0), docs.where("doc_id >= 900")):
         assert secret_scan.scan(none).count() == 0
         assert secret_scan.redacted(none).count() == none.count()
+
+
+def test_toxicity_job_marks_held_out_documents_and_predicts_by_half(spark, small):
+    rows = jobs.toxicity_scores(spark, small).collect()
+    assert len(rows) == len({r["doc_id"] for r in rows}) == jobs.table(spark, small, "documents").count()
+    for r in rows:
+        assert r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0)
+        assert 0 <= r["score"] <= 1 and r["predicted"] == int(r["score"] >= 0.5)

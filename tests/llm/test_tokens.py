@@ -147,3 +147,10 @@ def test_ties_take_the_longest_last_piece():
     counter = token_counts.PieceCounter(vocabulary)
     for word in ("ab", "aba", "abab", "babab", "abaabab"):
         assert counter.count(word) == len(library.encode(word).ids)
+
+
+def test_jobs_take_tables_without_documents(spark, docs):
+    none = docs.limit(0)
+    assert packing.pack_documents(none, tokenizer_path("byte_bpe_50k.json"), end_id=0).count() == 0
+    assert trie_bpe.encode_documents(none, tokenizer_path("word_bpe_49k.json")).count() == 0
+    assert token_counts.count_tokens(none, tokenizer_path("piece_bpe_32k.model")).count() == 0
