@@ -2,10 +2,11 @@
 
 Only the histogram of piece lengths decides how sequences are filled, and it has at most as many entries
 as a sequence has tokens. A configuration (a multiset of lengths that fits one sequence) is a column of a
-covering linear program. Simplex steps price the lengths, a knapsack dynamic program finds the best
-configurations at those prices, their fractional shares are rounded down to whole sequences, and the few
-pieces that remain are placed by best fit. Spark then deals every piece its place by its rank among
-the pieces of its length.
+covering linear program. Multiplicative weights solve it from the best-fit packing on: a knapsack dynamic
+program finds the best configurations at the current prices of the lengths, and weights of configurations
+and prices are adjusted until both agree. The fractional solution is rounded to whole sequences, and best
+fit places the few pieces that remain. Spark then deals every piece its place by its rank among the pieces
+of its length.
 
 Null texts are taken as empty. Every document, also an empty one, gets at least its end token. An empty
 table gives an empty result.
@@ -28,8 +29,8 @@ from orderlake.llm.token_files import split_rows
 from orderlake.session import new_work_dir
 
 CAPACITY = 2048
-#: Lengths that the covering program takes at most.
-PROGRAM_LENGTHS = 400
+#: Lengths in one sequence, each with its number of pieces.
+Configuration = tuple[tuple[int, int], ...]
 PIECE_SCHEMA = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
                 "task string, task_rank bigint")
 
@@ -91,13 +92,13 @@ def knapsack(weights: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[n
     return best, last
 
 
-def filled(length: int, last: np.ndarray, capacity: int) -> tuple[dict[int, int], int]:
-    """The best configuration with a piece of ``length``, by a knapsack's last lengths, and the room it leaves."""
+def filled(length: int, last: np.ndarray, capacity: int) -> Configuration:
+    """The best configuration with a piece of ``length``, by a knapsack's last lengths."""
     config, room = {length: 1}, capacity - length
     while last[room]:
         config[int(last[room])] = config.get(int(last[room]), 0) + 1
         room -= int(last[room])
-    return config, room
+    return tuple(sorted(config.items()))
 
 
 @dataclass
@@ -124,140 +125,117 @@ class Plan:
                 self.offset[row] + within % self.copies[row] * length)
 
 
-def covering_shares(lengths: np.ndarray, need: np.ndarray, capacity: int,
-                    gap: float = 2e-4) -> list[tuple[dict[int, int], float]]:
-    """Fractional numbers of configurations that hold all pieces in as few sequences as possible.
+def covering_shares(need: np.ndarray, shares: dict[Configuration, float], capacity: int,
+                    phases: int = 60, patience: int = 15, step: float = 0.7, most: float = 0.5) -> dict[Configuration, float]:
+    """Fractional numbers of configurations that hold ``need`` pieces of each length in few sequences.
 
-    Simplex steps over all configurations: the knapsack at the current prices tells which of them to take
-    in, and how far the solution can be from the best one at most. Steps end within ``gap`` of it, or of
-    one sequence.
+    Starts from a solution, ``shares``. Every phase prices the lengths, adds the configurations that a
+    knapsack finds worth a sequence at those prices, and runs rounds of multiplicative weights: a
+    configuration grows with what its pieces are worth beyond one sequence, and a length's price grows
+    while too few of its pieces are placed. No solution needs less than all pieces are worth over the best
+    sequence's worth, so phases end once that is within one sequence of the solution, or after ``patience``
+    phases without a better one.
     """
-    m, place = len(lengths), {int(k): i for i, k in enumerate(lengths)}
-    configs: list[dict[int, int] | None] = [{int(k): int(capacity // k)} for k in lengths]
-    inverse = np.diag(1 / (capacity // lengths))
-    shares, price = inverse @ need, inverse.sum(axis=0)
-
-    def enter(config: dict[int, int] | None, rows: list[int], counts: list[float], saving: float) -> None:
-        nonlocal price
-        change = inverse[:, rows] @ np.array(counts, float)
-        up = np.flatnonzero(change > 1e-9)
-        if not len(up):
-            return
-        ratio = shares[up] / change[up]
-        out = int(up[ratio.argmin()])
-        step, row = max(0.0, float(ratio.min())), inverse[out] / change[out]
-        price = price - saving * row
-        change[out] -= 1
-        touched, filled = np.flatnonzero(change), np.flatnonzero(row)
-        inverse[np.ix_(touched, filled)] -= np.outer(change[touched], row[filled])
-        inverse[out] = row
-        shares[touched] -= step * change[touched]
-        shares[out], configs[out] = step, config
-
-    for _ in range(50 + 4 * m):
-        for i in np.flatnonzero(price < -1e-9).tolist():
-            if price[i] < -1e-9:
-                enter(None, [i], [-1.0], -float(price[i]))
-        worth = np.maximum(price, 0)
-        best, last = knapsack(worth, lengths, capacity)
-        total = sum(x for x, config in zip(shares.tolist(), configs) if config)
-        least = worth @ need / max(1.0, best[capacity])
-        if total - least <= max(0.5, gap * total):
+    lengths = np.flatnonzero(need)
+    place, asked = np.cumsum(need > 0) - 1, need[lengths].astype(float)
+    found, total, least = dict(shares), sum(shares.values()), 0.0
+    price = steady = lengths / capacity
+    better = 0
+    for phase in range(phases):
+        for worth in (0.8 * steady + 0.2 * price, price):  # prices near the best known ones change less
+            best, last = knapsack(worth, lengths, capacity)
+            bound = worth @ asked / best[capacity]
+            if bound > least:
+                least, steady = bound, worth / best[capacity]
+            for i in np.flatnonzero(worth + best[capacity - lengths] > 0.98 * best[capacity]).tolist():
+                config = filled(int(lengths[i]), last, capacity)
+                if config not in shares:
+                    shares[config] = 0.1 * min(int(need[k]) / n for k, n in config)
+        if total - least <= 1 or phase - better > patience:
             break
-        value = worth + best[capacity - lengths]
-        for i in np.argsort(-value, kind="stable")[:int((value > 1 + 1e-9).sum())].tolist():
-            config, _ = filled(int(lengths[i]), last, capacity)
-            rows, counts = [place[k] for k in config], list(config.values())
-            saving = float(price[rows] @ counts) - 1
-            if saving > 1e-9:
-                enter(config, rows, counts, saving)
-    return [(config, x) for config, x in zip(configs, shares.tolist()) if config]
-
-
-def full_sequences(need: np.ndarray, capacity: int, share: float = 0.5, eta: float = 0.5,
-                   rounds: int = 120) -> list[tuple[dict[int, int], int]]:
-    """Take pieces out of ``need`` that fill sequences (nearly) to the last token.
-
-    In each round the current prices yield, for every length still in need, the best configuration that
-    holds it. It takes ``share`` of what the scarcest of its lengths allows, rounded down; lengths that
-    were served much become cheaper.
-    """
-    asked, price = np.maximum(need, 1).astype(float), np.arange(capacity + 1) / capacity
-    used: list[tuple[dict[int, int], int]] = []
-    for _ in range(rounds):
-        left = np.flatnonzero(need)
-        if not len(left):
-            break
-        before = need.copy()
-        _, last = knapsack(price[left], left, capacity)
-        for length in left[::-1].tolist():
-            config, room = filled(length, last, capacity)
-            times = int(min(need[k] / n for k, n in config.items()) * share)
-            if times and room <= capacity // 256:
-                used.append((config, times))
-                for k, n in config.items():
-                    need[k] -= n * times
-        served = before - need
-        if not served.any():
-            break
-        price *= np.exp(-eta * served / asked)
-    return used
-
-
-def program_sequences(need: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
-    """Take pieces out of ``need`` by the covering program, its shares rounded down."""
-    lengths, used = np.flatnonzero(need), []
-    for config, share in covering_shares(lengths, need[lengths].astype(float), capacity):
-        times = min(int(share + 1e-6), *(int(need[k]) // n for k, n in config.items()))
+        configs, share = list(shares), np.fromiter(shares.values(), float, len(shares))
+        sizes = np.array([len(c) for c in configs])
+        starts, column = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(configs)), sizes)
+        length, copies = np.array([part for c in configs for part in c]).T
+        row = place[length]
+        part = copies / asked[row]
+        placed = np.bincount(row, part * share[column], len(lengths))
+        share_sum, price_sum, rounds = np.zeros(len(share)), np.zeros(len(lengths)), int(min(400, 30 * 1.1 ** phase))
+        for _ in range(rounds):
+            gain = np.add.reduceat(copies * price[row], starts) - 1
+            share = share * np.exp(np.clip(step * gain, -most, most))
+            before, placed = placed, np.bincount(row, part * share[column], len(lengths))
+            price = price * np.exp(np.clip(step * (1 - 2 * placed + before), -most, most))
+            share_sum += share
+            price_sum += price
+        share, price = share_sum / rounds, price_sum / rounds
+        missing = np.maximum(0, 1 - np.bincount(row, part * share[column], len(lengths))) * asked
+        now = float(share.sum() + (missing / (capacity // lengths)).sum())
+        if now < total:
+            better = phase if now < total - 0.5 else better
+            total, found = now, dict(zip(configs, share.tolist()))
+        kept = share > 1e-5 * np.minimum.reduceat(1 / part, starts)
+        shares = {c: x for c, x, keep in zip(configs, share.tolist(), kept) if keep}
+    return found
+
+
+def rounded(shares: dict[Configuration, float], need: np.ndarray) -> list[tuple[Configuration, int]]:
+    """Take whole sequences out of ``need``: all shares rounded down, then one more of those cut by half or more."""
+    used = []
+    ordered = sorted(shares.items(), key=lambda item: -item[1])
+    for config, times in [(c, int(x)) for c, x in ordered] + [(c, round(x % 1)) for c, x in ordered]:
+        times = min(times, *(int(need[k]) // n for k, n in config))
         if times > 0:
             used.append((config, times))
-            for k, n in config.items():
+            for k, n in config:
                 need[k] -= n * times
     return used
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> Plan:
-    """Fill sequences for a histogram {length: number of pieces}.
-
-    Up to ``PROGRAM_LENGTHS`` lengths are planned by the covering program, which leaves about one sequence
-    per length to best fit. Its steps would take minutes for more lengths; there, sequences without waste
-    are taken first and best fit places all that is left.
-    """
+    """Fill sequences for a histogram {length: number of pieces}."""
     need = np.zeros(capacity + 1, np.int64)
     for length, n in histogram.items():
         need[length] = n
-    used: list[tuple[dict[int, int], int]] = []
-    if need[capacity]:
-        used.append(({capacity: 1}, int(need[capacity])))
-        need[capacity] = 0
-    if need.any():
-        few = np.count_nonzero(need) <= PROGRAM_LENGTHS
-        used += program_sequences(need, capacity) if few else full_sequences(need, capacity)
-    return as_plan(used + best_fit(need, capacity))
-
-
-def best_fit(need: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
-    """Place pieces one by one, longest first, where the least room is left over; equal configurations come once."""
-    rooms: list[list[dict[int, int]]] = [[] for _ in range(capacity + 1)]
+    simple, shares = best_fit(need, capacity), Counter()
+    for config, times in simple:
+        shares[config] += times
+    planned = rounded(covering_shares(need, dict(shares), capacity), need) if simple else []
+    planned += best_fit(need, capacity)
+    return as_plan(min(planned, simple, key=lambda used: sum(times for _, times in used)))
+
+
+def best_fit(need: np.ndarray, capacity: int) -> list[tuple[Configuration, int]]:
+    """Place pieces, longest first, where the least room is left over; equal sequences are filled together."""
+    rooms: list[list[tuple[Configuration, int]]] = [[] for _ in range(capacity + 1)]
     open_rooms = np.zeros(capacity + 1, bool)
     for length in np.flatnonzero(need)[::-1].tolist():
-        for _ in range(int(need[length])):
-            step = int(open_rooms[length:].argmax())
-            room = length + step if open_rooms[length + step] else capacity
-            config = rooms[room].pop() if open_rooms[room] else {}
-            open_rooms[room] = bool(rooms[room])
-            config[length] = config.get(length, 0) + 1
-            rooms[room - length].append(config)
-            open_rooms[room - length] = room > length
-    equal = Counter(tuple(config.items()) for group in rooms for config in group)
-    return [(dict(config), times) for config, times in equal.items()]
-
-
-def as_plan(used: list[tuple[dict[int, int], int]]) -> Plan:
+        left = int(need[length])
+        while left:
+            room = length + int(open_rooms[length:].argmax())
+            if open_rooms[room]:
+                (config, times), copies = rooms[room].pop(), 1
+            else:
+                room, copies = capacity, min(left, capacity // length)
+                config, times = (), left // copies
+            taken = min(times, left)
+            if taken < times:
+                rooms[room].append((config, times - taken))
+            open_rooms[room] = bool(rooms[room]) and room > 0
+            rest = room - copies * length
+            held = dict(config)
+            held[length] = held.get(length, 0) + copies
+            rooms[rest].append((tuple(sorted(held.items())), taken))
+            open_rooms[rest] = rest > 0
+            left -= taken * copies
+    return [group for groups in rooms for group in groups]
+
+
+def as_plan(used: list[tuple[Configuration, int]]) -> Plan:
     rows, ranks, sequence = [], {}, 0
     for config, times in used:
         offset = 0
-        for length, copies in config.items():
+        for length, copies in config:
             rank = ranks.get(length, 0)
             rows.append((length, rank, copies, sequence, offset))
             ranks[length] = rank + copies * times

@@ -114,6 +114,20 @@ def test_few_lengths_that_never_fill_a_sequence(times):
     assert plan.sequences <= 1.5 * times + 4 and len(plan.length) < 40
 
 
+def test_many_lengths_of_which_two_or_three_fit():
+    plan = packing.plan_sequences({k: 2000 for k in range(625, 1026)})
+    assert plan.sequences <= 362_235  # best fit needs 372,000 and no packing fewer than 362,220
+
+
+def test_best_fit_work_follows_lengths_not_pieces():
+    need = np.zeros(2049, np.int64)
+    need[300:1900] = 10 ** 9
+    groups = packing.best_fit(need, 2048)
+    assert len(groups) < 5000
+    assert sum(times * n for config, times in groups for _, n in config) == need.sum()
+    assert max(sum(k * n for k, n in config) for config, _ in groups) <= 2048
+
+
 def test_large_histogram_packs_close_to_the_bound():
     chance = np.random.default_rng(5)
     lengths = np.minimum(2048, chance.lognormal(6, 1, 200_000).astype(int) + 1)
