@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.components import LINK_SCHEMA, join_pairs, run_numbers, smallest_reachable, whole_runs
+from orderlake.llm.components import LINK_SCHEMA, blocked, join_pairs, run_numbers, smallest_reachable, whole_runs
 from orderlake.llm.shingles import shingle_hashes
 from orderlake.session import new_work_dir
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+BLOCK = 16_384
 PIVOTS = np.random.default_rng(64).integers(0, 1 << 64, 16, np.uint64)
 
 
@@ -49,11 +50,12 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, doc_id: str = "doc
     return rows.mapInArrow(run, "doc_id bigint, bits bigint")
 
 
-def close_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def close_links(nodes: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
     """Links that connect all distinct fingerprints (node, bits) which differ in ``max_bits`` bits or fewer.
 
     Of ``max_bits`` + 2 slices a linked pair shares two at least. A run gives each of its groups as a star,
-    so large groups yield as many links as members instead of all pairs.
+    so large groups yield as many links as members instead of all pairs. Runs of over ``block`` fingerprints
+    are cut into blocks, and every two of them meet in a run of their own.
     """
     cuts = np.linspace(0, 64, max_bits + 3).round().astype(int).tolist()
     slices = [sum(1 << b for b in range(a, e)) for a, e in zip(cuts[:-1], cuts[1:])]
@@ -63,11 +65,12 @@ def close_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     keyed = nodes.select(
         "node", "bits", F.bit_count(F.col("bits").bitwiseXOR(F.lit(first))).alias("away"),
         F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(m)) for m in signed])).alias("pair", "shared"))
-    runs = keyed.repartition("pair", "shared").sortWithinPartitions("pair", "shared", "away")
+    key = ["pair", "shared", "low", "high"]
+    runs = blocked(keyed, key[:2], block).repartition(*key).sortWithinPartitions(*key, "away")
 
     def compare(batches):
-        for batch in whole_runs(batches, ("pair", "shared")):
-            yield linked(run_numbers(batch, ("pair", "shared")), batch.column("node").to_numpy(),
+        for batch in whole_runs(batches, key):
+            yield linked(run_numbers(batch, key), batch.column("node").to_numpy(),
                          batch.column("bits").to_numpy(), max_bits)
 
     return runs.mapInArrow(compare, LINK_SCHEMA)

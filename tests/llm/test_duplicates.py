@@ -83,15 +83,18 @@ def test_simhash_of_no_documents(spark):
     assert simhash.near_duplicate_groups(docs).count() == simhash.without_near_duplicates(docs).count() == 0
 
 
-def test_close_fingerprints_lose_no_link(spark):
+@pytest.mark.parametrize("block", [16_384, 8])
+def test_close_fingerprints_lose_no_link(spark, block):
     chance, bits = random.Random(8), []
     for _ in range(40):
         start = chance.getrandbits(64)
         for _ in range(10):
             start ^= sum(1 << b for b in chance.sample(range(64), chance.choice((1, 3, 4, 5))))
             bits.append(start)
+    centre = chance.getrandbits(64)  # one group holds a third of all and shares most of its slices
+    bits += {centre ^ (1 << a) ^ (1 << b) for a, b in (chance.sample(range(64), 2) for _ in range(200))}
     nodes = spark.createDataFrame([(k, b - (1 << 64) * (b >> 63)) for k, b in enumerate(bits)], "node bigint, bits bigint")
-    found = {r["node"]: r["component"] for r in smallest_reachable(simhash.close_links(nodes)).collect()}
+    found = {r["node"]: r["component"] for r in smallest_reachable(simhash.close_links(nodes, block=block)).collect()}
     label = groups_of(len(bits), lambda a, b: (bits[a] ^ bits[b]).bit_count() <= 4)
     assert [found.get(k, k) for k in range(len(bits))] == label
 
