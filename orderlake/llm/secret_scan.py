@@ -161,10 +161,14 @@ def masked(text: Column, found: Column, mask: str) -> Column:
 
 def redacted(docs: DataFrame, labelled: DataFrame | None = None, mask: str = "[secret]",
              doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with every secret in ``text`` replaced by ``mask``; all rows and columns stay."""
-    found = scan(docs, labelled, doc_id, text).where("is_secret").groupBy(F.col("doc_id").alias("_key")).agg(
+    """The documents with every secret in ``text`` replaced by ``mask``; all rows and columns stay.
+
+    Rows without a key are told apart by their texts.
+    """
+    key = F.coalesce(docs[doc_id].cast("long"), F.xxhash64(docs[text]))
+    found = scan(docs.withColumn(doc_id, key), labelled, doc_id, text).where("is_secret").groupBy(F.col("doc_id").alias("_key")).agg(
         F.array_sort(F.collect_set(F.struct("place", "secret")), lambda a, b: F.length(b["secret"]) - F.length(a["secret"])).alias("_secrets"))
-    joined = docs.join(found, docs[doc_id] == F.col("_key"), "left")
+    joined = docs.join(found, key == F.col("_key"), "left")
     clean = masked(docs[text], F.col("_secrets"), mask)
     return joined.select(*[F.when(F.col("_key").isNull(), docs[c]).otherwise(clean).alias(c) if c == text else docs[c]
                            for c in docs.columns])

@@ -109,6 +109,13 @@ def test_plain_prose_after_a_credential_name_stays(spark, leaky):
     assert clean == texts + [t.replace(secret, "[secret]") for t, secret in given.items()]
 
 
+def test_secrets_of_documents_without_a_key(spark, leaky):
+    # a made-up credential
+    rows = spark.createDataFrame([(None, "password: hunter7", "x"), (None, "nothing here", "x"), (None, None, "x")], leaky[1].schema)
+    clean = [r["text"] for r in secret_scan.redacted(leaky[1].union(rows)).where("doc_id is null").collect()]
+    assert sorted(clean, key=str) == [None, "nothing here", "password: [secret]"]
+
+
 def test_scan_without_findings(leaky):
     _, docs = leaky
     for none in (docs.limit(0), docs.where("doc_id >= 900")):
