@@ -23,10 +23,14 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity model, trained on their labels, does not reject."""
+    """Documents that the toxicity model, trained on their labels, does not reject.
+
+    Rows without a key are told apart by their texts.
+    """
     model = toxicity.train(toxicity.training_rows(docs, jobs.table(spark, root, "labels")))
-    toxic = toxicity.score_documents(docs, model).where("score >= 0.5").select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, docs["doc_id"] == F.col("_toxic"), "left_anti")
+    key = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+    toxic = toxicity.score_documents(docs.withColumn("doc_id", key), model).where("score >= 0.5").select(F.col("doc_id").alias("_toxic")).distinct()
+    return docs.join(toxic, key == F.col("_toxic"), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
