@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import branch_key_udf
 from orderlake.functions.timecols import epoch_seconds, seconds_to_days, wall_clock
-from orderlake.operators import audits
+from orderlake.operators import audits, skew
 from orderlake.session import new_work_dir
 from orderlake.sources import lake, tables
 
@@ -85,11 +85,16 @@ def validate_history(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Distinct history rows with ``reason``: null for clean rows, else the first rule broken.
 
     Rules in order: null_order, orphan (no orders row), bad_status (not exactly
-    one of the known statuses).
+    one of the known statuses). The events of a hot order stay where they are:
+    only the few hot keys are looked up for them, so no task gets them all.
     """
+    hot = skew.hot_keys(history.select("order_id"), "order_id")
     keys = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct() \
         .withColumn("known_order", F.lit(True))
-    rows = history.distinct().join(keys, "order_id", "left")
+    is_hot = F.coalesce(F.col("order_id").isin(hot), F.lit(False))
+    rows = history.where(~is_hot).distinct().join(keys, "order_id", "left")
+    if hot:
+        rows = rows.unionByName(history.where(is_hot).distinct().join(F.broadcast(keys.where(is_hot)), "order_id", "left"))
     reason = (F.when(F.col("order_id").isNull(), "null_order")
               .when(F.col("known_order").isNull(), "orphan")
               .when(F.col("status").isNull() | ~F.col("status").isin(*KNOWN_STATUSES), "bad_status"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from orderlake.operators import sequences, skew
-from orderlake.plans import calendar, changes, sequences as seq_jobs
+from orderlake.plans import audits, calendar, changes, sequences as seq_jobs
 from orderlake.sources import tables
 from tests.helpers import rows
 
@@ -27,6 +27,19 @@ def test_hot_keys_go_by_share_at_every_size(spark, small):
     assert skew.hot_keys(tables.order_history(spark, small).select("order_id"), "order_id") == [7]
 
 
+def test_validation_spreads_a_hot_order(spark):
+    events = spark.range(4000).selectExpr("id history_id", "if(id % 10 = 0, id, 7) order_id", "'new' status",
+                                          "timestamp_ntz'2024-01-01 00:00:00' updated_at")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        checked = audits.validate_history(spark.range(100).selectExpr("id order_id"), events)
+        parts = checked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count("reason").alias("bad")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r.n for r in parts) == 4000 and sum(r.bad for r in parts) == 390
+    assert max(r.n for r in parts) < 1000
+
+
 def test_rows_without_a_key_survive_the_split(spark):
     events = spark.createDataFrame([(1, None), (2, 7), (3, 7)], "history_id bigint, order_id bigint").selectExpr(
         "*", "timestamp_ntz'2024-01-01 00:00:00' updated_at", "'new' status")
