@@ -7,9 +7,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators import skew
 from orderlake.session import new_work_dir
 
 
+def extended(found: DataFrame, rows: DataFrame, hot: list, separator: str) -> DataFrame:
+    """(key, pattern, end): every pattern with each value that follows its end, at the earliest place.
+
+    The events of ``hot`` keys are not gathered by key: the few patterns of these keys are sent to them.
+    """
+    def grown(found: DataFrame, rows: DataFrame) -> DataFrame:
+        return found.join(rows, "key").where(F.col("at") > F.col("end")).groupBy(
+            "key", F.concat_ws(separator, "pattern", "value").alias("pattern")).agg(F.min("at").alias("end"))
+
+    if not hot:
+        return grown(found, rows)
+    is_hot = F.col("key").isin(hot)
+    return grown(found.where(~is_hot), rows.where(~is_hot)).unionByName(
+        grown(F.broadcast(found.where(is_hot)), rows.where(is_hot)))
+
+
 def frequent_patterns(events: DataFrame, key: str, value: str, order: list[str], least: int, separator: str = " > ") -> DataFrame:
     """(pattern, n_steps, n_keys): lists of two or more values that at least ``least`` keys have in this order.
 
@@ -24,12 +41,12 @@ def frequent_patterns(events: DataFrame, key: str, value: str, order: list[str],
     usual = rows.groupBy("value").agg(F.count_distinct("key").alias("n")).where(F.col("n") >= least).select("value")
     rows.join(usual, "value").write.parquet(f"{folder}/events")
     rows = spark.read.parquet(f"{folder}/events")
+    hot = skew.hot_keys(rows.select("key"), "key")
     found = rows.groupBy("key", F.col("value").alias("pattern")).agg(F.min("at").alias("end"))
     counts, steps = [], 1
     while True:
         steps += 1
-        longer = found.join(rows, "key").where(F.col("at") > F.col("end")).groupBy(
-            "key", F.concat_ws(separator, "pattern", "value").alias("pattern")).agg(F.min("at").alias("end"))
+        longer = extended(found, rows, hot, separator)
         longer.write.parquet(f"{folder}/{steps}")
         found = spark.read.parquet(f"{folder}/{steps}")
         often = found.groupBy("pattern").agg(F.count("*").alias("n_keys")).where(F.col("n_keys") >= least)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from orderlake.operators import sequences, skew
+from orderlake.operators import patterns, sequences, skew
 from orderlake.plans import audits, calendar, changes, sequences as seq_jobs
 from orderlake.sources import tables
 from tests.helpers import rows
@@ -40,6 +40,21 @@ def test_validation_spreads_a_hot_order(spark):
     assert max(r.n for r in parts) < 1000
 
 
+def test_patterns_are_sent_to_the_events_of_a_hot_key(spark, capsys):
+    rows_ = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (1, "b", 3), (2, "a", 1), (2, "c", 2)], "key int, value string, at int")
+    found = spark.createDataFrame([(1, "a", 1), (2, "a", 1)], "key int, pattern string, end int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        longer = patterns.extended(found, rows_, [1], ">")
+        longer.explain()
+        assert rows(longer) == {(1, "a>b", 2): 1, (2, "a>c", 2): 1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == plan.count("SortMergeJoin") == 1
+
+
 def test_rows_without_a_key_survive_the_split(spark):
     events = spark.createDataFrame([(1, None), (2, 7), (3, 7)], "history_id bigint, order_id bigint").selectExpr(
         "*", "timestamp_ntz'2024-01-01 00:00:00' updated_at", "'new' status")
