@@ -37,7 +37,7 @@ def extend_log(spark: SparkSession, rows: DataFrame, key: str, path: str, run: i
         known = lake.partitioned_scan(spark, path, schema).where(F.col(RUN) < run)
         new = rows.join(known.select(key), key, "left_anti").select(*rows.columns)
     if not lake.path_exists(spark, path) or not new.isEmpty():
-        lake.replace_partitions(new.withColumn(RUN, F.lit(run).cast("bigint")), path, [RUN])
+        lake.parquet_overwrite(new, f"{path}/{RUN}={run}")
     return lake.partitioned_scan(spark, path, schema)
 
 
@@ -79,9 +79,7 @@ def update_lake(spark: SparkSession, orders: DataFrame, history: DataFrame, chan
             of_changed.select(wall_day("updated_at"))).distinct().collect()]
         redone = lifecycle.silver_events(
             current_orders(snapshot, moved.drop(RUN)), events.where(in_days("updated_at", days)).drop(RUN).distinct())
-        staging = f"{new_work_dir(spark, 'lake-staging')}/{run}"
-        lake.partitioned_overwrite(redone, staging, ["updated_day"])
-        lake.swap_partitions(spark, staging, silver_path, redone.schema, "updated_day", days)
+        lake.replace_touched(redone, silver_path, "updated_day", days)
         totals = order_totals(silver_jobs.read_silver(spark, silver_path)).coalesce(1).persist()
         lake.parquet_overwrite(totals.select("branch", "avg_delivery_time"), f"{lake_root}/gold/deliveries_avg")
         lake.parquet_overwrite(totals.select("branch", "deliveries_count"), f"{lake_root}/gold/deliveries_count")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.gold_state import GoldState
 from orderlake.plans import refresh, updates
+from orderlake.session import checkpoint_dir, new_work_dir
 from orderlake.sources import state, tables
 from tests.helpers import T, duck_rows, rows, write_tables
 
@@ -42,6 +43,14 @@ def test_lake_follows_changes_and_leaves_the_rest(spark, scratch):
     assert rows(updates.lake_update(spark, later, folder)) == want
 
 
+def test_rebuilt_days_are_written_once(spark, small):
+    staged = lambda: {d for d in os.listdir(f"{checkpoint_dir(spark)}/orderlake") if d.startswith("lake-staging")}
+    spark.range(1).write.parquet(new_work_dir(spark, "any"))
+    before = staged()
+    updates.lake_update(spark, small)
+    assert staged() == before
+
+
 def test_rows_may_reach_the_lake_in_any_split(spark, odd, scratch):
     history, changes = tables.order_history(spark, odd), tables.order_changes(spark, odd)
     orders, third = tables.shop_orders(spark, odd), lambda key, k: F.pmod(F.hash(key), F.lit(3)) >= k
