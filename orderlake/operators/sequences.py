@@ -95,18 +95,21 @@ def ordered_paths(events: DataFrame, key: str, order: Sequence[str], value: str,
 
 
 def running_max(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str, hot: list | None = None,
-                bucket: Column | None = None) -> DataFrame:
+                bucket: Column | None = None, once: str | None = None) -> DataFrame:
     """Add the greatest ``value`` of the key's rows up to each row in ``order``, as ``name``.
 
     Nulls in ``order`` come first. Hot keys are split by ``bucket`` as in ``with_previous``; the greatest value of
-    the buckets before is added from a table with one row per bucket.
+    the buckets before is added from a table with one row per bucket. A row with the same ``once`` as the row before
+    it is a copy and left out; ``order`` must bring copies together.
     """
     if hot is None:
         hot = skew.hot_keys(rows.select(key), key)
     part = F.when(F.col(key).isin(hot), F.coalesce(hour_bucket(order[0]) if bucket is None else bucket, F.lit(-(1 << 62)))) if hot else None
     staged = rows.withColumn("_b", F.coalesce(part, F.lit(0)) if hot else F.lit(0))
-    upto = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    found = staged.withColumn(name, F.max(value).over(upto))
+    in_order = Window.partitionBy(key, "_b").orderBy(*order)
+    again = F.coalesce(F.col(once) == F.lag(once).over(in_order), F.lit(False)) if once else F.lit(False)
+    found = staged.select("*", F.max(value).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias(name),
+                          again.alias("_again")).where("not _again").drop("_again")
     if not hot:
         return found.drop("_b")
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.timecols import epoch_seconds
+from orderlake.operators import skew
 from orderlake.operators.sequences import running_max
 from orderlake.plans.feed import FEED_CLASSIFIED_CTE
 from orderlake.session import new_work_dir
@@ -22,12 +23,15 @@ def branches_held(events: DataFrame, changes: DataFrame, orders: DataFrame) -> D
     An order starts with one base row, the branch before its first captured change or, without any change, the one
     that all its snapshot rows share. Base, changes and events form one timeline per order, on which each event
     takes the change with the highest lsn so far. So there is no join on the order, whose events may be many.
+    Copies of an event stand side by side on the timeline, where all but one are left out.
     """
-    first = changes.groupBy("order_id").agg(F.min(F.struct("change_lsn", "op", "branch")).alias("first"))
-    shared = (F.count("*") == F.count("branch")) & (F.min("branch") == F.max("branch"))
-    listed = orders.groupBy("order_id").agg(F.when(shared, F.min("branch")).alias("listed"))
+    hot = skew.hot_keys(events.select("order_id").unionByName(changes.select("order_id")), "order_id")
+    sources = changes.select("order_id", F.struct("change_lsn", "op", "branch").alias("change")).unionByName(
+        orders.select("order_id", "branch", F.lit(1).alias("listed")), allowMissingColumns=True)
+    shared = (F.count("listed") == F.count("branch")) & (F.min("branch") == F.max("branch"))
+    known = sources.groupBy("order_id").agg(F.min("change").alias("first"), F.when(shared, F.min("branch")).alias("listed"))
     # an order's first events come just before its insert is committed
-    base = first.join(listed, "order_id", "full").select("order_id", F.when(
+    base = known.select("order_id", F.when(
         F.col("first").isNull(), F.col("listed")).when(F.col("first.op") == "I", F.col("first.branch")).alias("branch"))
     held = lambda lsn, branch: F.struct(lsn.cast("long").alias("lsn"), branch.alias("branch"))
     steps = base.select("order_id", held(F.lit(None), F.col("branch")).alias("held")).unionByName(changes.select(
@@ -35,13 +39,13 @@ def branches_held(events: DataFrame, changes: DataFrame, orders: DataFrame) -> D
         held(F.col("change_lsn"), F.when(F.col("op") != "D", F.col("branch"))).alias("held")), allowMissingColumns=True)
     timeline = steps.withColumn("is_event", F.lit(False)).unionByName(
         events.withColumn("is_event", F.lit(True)), allowMissingColumns=True)
-    found = running_max(timeline, "order_id", ["updated_at", "is_event"], "held", "holder")
+    found = running_max(timeline, "order_id", ["updated_at", "is_event", "history_id"], "held", "holder", hot=hot, once="history_id")
     return found.where("is_event").select("history_id", "order_id", "status", "updated_at", F.col("holder.branch").alias("branch"))
 
 
 def events_with_branch_at_time(spark: SparkSession, root: str) -> DataFrame:
     """Each status event with the branch that held its order at that moment."""
-    events = tables.order_history(spark, root).where("order_id is not null").dropDuplicates(["history_id"])
+    events = tables.order_history(spark, root).where("order_id is not null")
     return branches_held(events, tables.order_changes(spark, root), tables.shop_orders(spark, root))
 
 

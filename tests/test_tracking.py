@@ -8,12 +8,13 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from orderlake.operators import skew
 from orderlake.operators.sequences import running_max
 from orderlake.plans import tracking
 from orderlake.sources import tables
 from orderlake.streaming import board, daily, jobs
 from orderlake.streaming.sources import table_stream
-from tests.helpers import T, duck_rows, rows
+from tests.helpers import T, duck_rows, rows, write_tables
 
 
 def land(spark, root, name, folder, parts, order=None):
@@ -79,6 +80,21 @@ def test_running_max_of_split_keys_equals_a_plain_window(spark, hot):
         assert row["best"] == max(upto, default=None)
 
 
+def test_hot_orders_are_found_before_any_rows_are_moved(spark, scratch, monkeypatch, capsys):
+    at = lambda n: T(2025, 1, 1) + dt.timedelta(minutes=17 * n)
+    events = [(k, k % 40 if k % 4 else 7, "new" if k % 3 else None, at(k % 90)) for k in range(300)] + [(300, None, "new", at(1))]
+    changes = [(k, "IUD"[k % 5 % 3], k % 37 if k % 3 else 7, at(0), f"b{k % 6}" if k % 6 else None, at(k)) for k in range(80)]
+    orders = [(k % 45, at(0), f"b{k % 4}" if k % 4 else None) for k in range(50)]
+    folder = write_tables(spark, scratch, order_history=events * 3, order_changes=changes * 2, shop_orders=orders)
+    searched, hot_keys = [], skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda df, *rest: searched.append((df, found := hot_keys(df, *rest))) or found)
+    held = rows(tracking.events_with_branch_at_time(spark, folder))
+    assert held == duck_rows(folder, tracking.EVENTS_WITH_BRANCH_AT_TIME_SQL) and sum(held.values()) == 300
+    (keys, hot), = searched
+    keys.explain()
+    assert 7 in hot and "Exchange" not in capsys.readouterr().out
+
+
 def test_storms_reach_over_slots_and_end_after_the_gap(spark):
     start, gap = T(2025, 1, 1, 0, 9, 59), dt.timedelta(minutes=10)
     times = [start, start + gap, start + 2 * gap, start + 2 * gap, start + 3 * gap + dt.timedelta(microseconds=1)]
